@@ -145,11 +145,12 @@ def ema(
     alpha: float,
     out: str,
     partition_extra: Sequence[str] = (),
+    pos: str = POS,
 ) -> DataFrame:
     """Recursive EMA of ``x`` over each key's whole ``_pos`` sequence.
 
     e0 = x0 and et = (1 - alpha)·et-1 + alpha·xt. ``x`` must be non-null on
-    every row. ``partition_extra`` may name a column that is constant within a
+    every row. ``pos`` names the 0-based position column. ``partition_extra`` may name a column that is constant within a
     chunk (such as ``_blk`` when chunks nest inside blocks), so the chunk window
     reuses the existing partitioning instead of shuffling again.
     """
@@ -162,15 +163,15 @@ def ema(
     c = ema_chunk_rows(alpha)
     ck, j = "_ck", "_cj"
     part = [*keys, *partition_extra, ck]
-    d = df.withColumn(ck, F.floor(F.col(POS) / F.lit(c))).withColumn(
-        j, F.col(POS) - F.col(ck) * F.lit(c)
+    d = df.withColumn(ck, F.floor(F.col(pos) / F.lit(c))).withColumn(
+        j, F.col(pos) - F.col(ck) * F.lit(c)
     )
     weight = F.when(F.col(j) == 0, F.lit(1.0)).otherwise(F.lit(alpha))
     term = F.col(x) * weight * F.pow(F.lit(r), -F.col(j))
-    running = Window.partitionBy(*part).orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(*part).orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_local", F.pow(F.lit(r), F.col(j)) * F.sum(term).over(running))
     summary = d.groupBy(*keys, ck).agg(
-        F.max_by("_local", POS).alias("_last"), F.min_by(x, POS).alias("_first")
+        F.max_by("_local", pos).alias("_last"), F.min_by(x, pos).alias("_first")
     )
     prev = summary.select(*keys, (F.col(ck) + 1).alias(ck), F.col("_last").alias("_prev_last"))
     first = summary.select(*keys, ck, "_first")
