@@ -25,3 +25,22 @@ def check_identifier(name: str) -> str:
         if not IDENTIFIER.match(part):
             raise ValueError(f"not a plain identifier: {name!r}")
     return name
+
+
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing it) and return the table read back.
+
+    Reading back cuts the lineage, so later steps and retries start from the
+    written files rather than recomputing the plan.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def append_table(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
+    """Append rows to the Parquet table at ``path`` by column name; empty input writes nothing new."""
+    out = df.select(*columns) if columns else df
+    out.write.mode("append").parquet(path)

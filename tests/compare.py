@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pandas as pd
 
 
+def _scalar(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
+    return v
+
+
 def _normalise(df: pd.DataFrame, columns) -> pd.DataFrame:
     out = df[list(columns)].copy()
     for c in out.columns:
@@ -13,7 +23,7 @@ def _normalise(df: pd.DataFrame, columns) -> pd.DataFrame:
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         elif s.dtype == object:
-            out[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
+            out[c] = s.map(_scalar)
     return out
 
 

@@ -6,6 +6,8 @@ import pytest
 
 from barwise.queries import features as fq
 from barwise.queries import market as mq
+from barwise.queries import messages as msg
+from barwise.queries import monitoring as mon
 from tests.compare import assert_frames_match
 
 CASES = {
@@ -22,6 +24,20 @@ CASES = {
 }
 
 
+CASES.update({
+    "drift_mean_shift": (mon.drift_mean_shift, mon.DRIFT_MEAN_SHIFT_SQL, ["symbol"]),
+    "run_leaderboard": (mon.run_leaderboard, mon.RUN_LEADERBOARD_SQL, ["position"]),
+    "recent_runs": (mon.recent_runs, mon.RECENT_RUNS_SQL, ["position"]),
+    "latest_model_versions": (mon.latest_model_versions, mon.LATEST_MODEL_VERSIONS_SQL, ["name"]),
+    "logged_regression_metrics": (
+        mon.logged_regression_metrics, mon.LOGGED_REGRESSION_METRICS_SQL, ["model_name", "model_version"]),
+    "daily_error_monitor": (
+        mon.daily_error_monitor, mon.DAILY_ERROR_MONITOR_SQL, ["model_name", "model_version", "day"]),
+    "training_set_asof": (mon.training_set_asof, mon.TRAINING_SET_ASOF_SQL, ["pred_id"]),
+    "retrain_requests": (msg.retrain_requests, msg.RETRAIN_REQUESTS_SQL, ["partition", "offset"]),
+})
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(name, spark, sf001, duck):
     fn, sql, keys = CASES[name]
