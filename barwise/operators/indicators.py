@@ -61,13 +61,9 @@ def wilder(
     seeded = blocked.withColumn(
         "_seed", F.avg(x).over(last_rows(KEYS, period))
     ).filter(~F.col(HALO)).drop(BLK, HALO)
-    y = F.when(F.col(POS) == period, F.col("_seed")).otherwise(F.col(x))
-    head = seeded.filter(F.col(POS) < period).withColumn(out, F.lit(None).cast("double"))
-    tail = seeded.filter(F.col(POS) >= period).withColumn("_y", y).withColumn(
-        "_wpos", F.col(POS) - period
-    )
-    tail = ema(tail, KEYS, "_y", 1.0 / period, out, pos="_wpos").drop("_y", "_wpos")
-    return head.unionByName(tail).drop("_seed")
+    y = F.when(F.col(POS) == period, F.col("_seed")).when(F.col(POS) > period, F.col(x))
+    seeded = seeded.withColumn("_y", y).withColumn("_wpos", F.col(POS) - period)
+    return ema(seeded, KEYS, "_y", 1.0 / period, out, pos="_wpos").drop("_y", "_wpos", "_seed")
 
 
 def rsi_from_positions(df: DataFrame, period: int = 14, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

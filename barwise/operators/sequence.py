@@ -144,39 +144,35 @@ def ema(
     x: str,
     alpha: float,
     out: str,
-    partition_extra: Sequence[str] = (),
     pos: str = POS,
 ) -> DataFrame:
-    """Recursive EMA of ``x`` over each key's whole ``_pos`` sequence.
+    """Recursive EMA of ``x`` over each key's ``pos`` sequence (0-based).
 
-    e0 = x0 and et = (1 - alpha)·et-1 + alpha·xt. ``x`` must be non-null on
-    every row. ``pos`` names the 0-based position column. ``partition_extra`` may name a column that is constant within a
-    chunk (such as ``_blk`` when chunks nest inside blocks), so the chunk window
-    reuses the existing partitioning instead of shuffling again.
+    e0 = x0 and et = (1 - alpha)·et-1 + alpha·xt. Rows with a negative position
+    take no part and get null; ``x`` must be non-null elsewhere. Each chunk's
+    window also holds the previous chunk's rows, so every running sum starts at
+    least one chunk (weight below e^-40) before the rows it outputs, and starts
+    exactly at position 0 for the first two chunks. No join is needed.
     """
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must lie in (0, 1]")
-    if alpha == 1.0:
-        return df.withColumn(out, F.col(x).cast("double"))
     keys = list(keys)
+    p = F.col(pos)
+    if alpha == 1.0:
+        return df.withColumn(out, F.when(p >= 0, F.col(x).cast("double")))
     r = 1.0 - alpha
     c = ema_chunk_rows(alpha)
-    ck, j = "_ck", "_cj"
-    part = [*keys, *partition_extra, ck]
-    d = df.withColumn(ck, F.floor(F.col(pos) / F.lit(c))).withColumn(
-        j, F.col(pos) - F.col(ck) * F.lit(c)
-    )
-    weight = F.when(F.col(j) == 0, F.lit(1.0)).otherwise(F.lit(alpha))
-    term = F.col(x) * weight * F.pow(F.lit(r), -F.col(j))
-    running = Window.partitionBy(*part).orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_local", F.pow(F.lit(r), F.col(j)) * F.sum(term).over(running))
-    summary = d.groupBy(*keys, ck).agg(
-        F.max_by("_local", pos).alias("_last"), F.min_by(x, pos).alias("_first")
+    ck = F.floor(p / F.lit(c))
+    targets = F.when(p < 0, F.array(F.lit(-1).cast("long"))).otherwise(F.array(ck, ck + 1))
+    d = df.withColumn("_ek", F.explode(targets))
+    start = F.greatest((F.col("_ek") - 1) * F.lit(c), F.lit(0))
+    j = p - start
+    weight = F.when(j == 0, F.lit(1.0)).otherwise(F.lit(alpha))
+    running = Window.partitionBy(*keys, "_ek").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    local = F.pow(F.lit(r), j) * F.sum(F.col(x) * weight * F.pow(F.lit(r), -j)).over(running)
+    own = (p < 0) | (F.col("_ek") == ck)
+    return (
+        d.withColumn(out, F.when(p >= 0, local))
+        .filter(own)
+        .drop("_ek")
     )
-    prev = summary.select(*keys, (F.col(ck) + 1).alias(ck), F.col("_last").alias("_prev_last"))
-    first = summary.select(*keys, ck, "_first")
-    d = d.join(first, [*keys, ck], "left").join(prev, [*keys, ck], "left")
-    carry = F.pow(F.lit(r), F.col(j) + 1) * (F.col("_prev_last") - F.col("_first"))
-    return d.withColumn(
-        out, F.when(F.col("_prev_last").isNull(), F.col("_local")).otherwise(F.col("_local") + carry)
-    ).drop(ck, j, "_local", "_first", "_prev_last")

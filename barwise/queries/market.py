@@ -217,3 +217,64 @@ SELECT *, CASE WHEN rows = 0 THEN 'empty' WHEN time_order > 0 THEN 'time_order'
   first_failure IS NULL AS accepted
 FROM r
 """
+
+# Latest arrival per (symbol, ts), then rows with a non-finite close dropped, numbered per symbol.
+_INDICATOR_ROWS_SQL = """
+b AS (
+  SELECT symbol, ts, arg_max(close, seq) AS close, arg_max(high, seq) AS high, arg_max(low, seq) AS low
+  FROM bars GROUP BY symbol, ts
+),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1 AS pos,
+    lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev
+  FROM b WHERE close IS NOT NULL AND NOT isnan(close) AND NOT isinf(close) {extra}
+)"""
+
+# Reference SQL (DuckDB) for the 14-bar RSI with Wilder smoothing.
+RSI_SQL = "WITH RECURSIVE" + _INDICATOR_ROWS_SQL.format(extra="") + """,
+g AS (
+  SELECT *, greatest(close - prev, 0) AS gain, greatest(prev - close, 0) AS loss,
+    avg(greatest(close - prev, 0)) OVER (PARTITION BY symbol ORDER BY pos ROWS 13 PRECEDING) AS sg,
+    avg(greatest(prev - close, 0)) OVER (PARTITION BY symbol ORDER BY pos ROWS 13 PRECEDING) AS sl
+  FROM n
+),
+r AS (
+  SELECT symbol, pos, sg AS ag, sl AS al FROM g WHERE pos = 14
+  UNION ALL
+  SELECT g.symbol, g.pos, r.ag + (g.gain - r.ag) / 14, r.al + (g.loss - r.al) / 14
+  FROM r JOIN g ON g.symbol = r.symbol AND g.pos = r.pos + 1
+)
+SELECT g.symbol, g.ts, g.close,
+  CASE WHEN r.ag IS NULL THEN NULL WHEN r.ag + r.al = 0 THEN 50.0 ELSE 100 * r.ag / (r.ag + r.al) END AS rsi
+FROM g LEFT JOIN r USING (symbol, pos)
+"""
+
+# Reference SQL (DuckDB) for the 12/26-bar MACD line.
+MACD_SQL = "WITH RECURSIVE" + _INDICATOR_ROWS_SQL.format(extra="") + """,
+e AS (
+  SELECT symbol, pos, close::DOUBLE AS f, close::DOUBLE AS s FROM n WHERE pos = 0
+  UNION ALL
+  SELECT n.symbol, n.pos, e.f + (2.0 / 13) * (n.close - e.f), e.s + (2.0 / 27) * (n.close - e.s)
+  FROM e JOIN n ON n.symbol = e.symbol AND n.pos = e.pos + 1
+)
+SELECT n.symbol, n.ts, n.close, e.f - e.s AS macd FROM n JOIN e USING (symbol, pos)
+"""
+
+# Reference SQL (DuckDB) for the 14-bar average true range.
+ATR_SQL = "WITH RECURSIVE" + _INDICATOR_ROWS_SQL.format(
+    extra="AND high IS NOT NULL AND NOT isnan(high) AND NOT isinf(high) "
+    "AND low IS NOT NULL AND NOT isnan(low) AND NOT isinf(low)"
+) + """,
+g AS (
+  SELECT *, CASE WHEN prev IS NOT NULL THEN greatest(high - low, abs(high - prev), abs(low - prev)) END AS tr,
+    avg(CASE WHEN prev IS NOT NULL THEN greatest(high - low, abs(high - prev), abs(low - prev)) END)
+      OVER (PARTITION BY symbol ORDER BY pos ROWS 13 PRECEDING) AS st
+  FROM n
+),
+r AS (
+  SELECT symbol, pos, st AS a FROM g WHERE pos = 14
+  UNION ALL
+  SELECT g.symbol, g.pos, r.a + (g.tr - r.a) / 14 FROM r JOIN g ON g.symbol = r.symbol AND g.pos = r.pos + 1
+)
+SELECT g.symbol, g.ts, r.a AS atr FROM g LEFT JOIN r USING (symbol, pos)
+"""

@@ -25,6 +25,9 @@ CASES = {
 
 
 CASES.update({
+    "rsi": (mq.rsi, mq.RSI_SQL, ["symbol", "ts"]),
+    "macd": (mq.macd, mq.MACD_SQL, ["symbol", "ts"]),
+    "atr": (mq.atr, mq.ATR_SQL, ["symbol", "ts"]),
     "drift_mean_shift": (mon.drift_mean_shift, mon.DRIFT_MEAN_SHIFT_SQL, ["symbol"]),
     "run_leaderboard": (mon.run_leaderboard, mon.RUN_LEADERBOARD_SQL, ["position"]),
     "recent_runs": (mon.recent_runs, mon.RECENT_RUNS_SQL, ["position"]),
