@@ -179,8 +179,24 @@ DIRECTION_COLUMNS = [
     "volatility_20",
     "volatility_10",
 ]
-# The numeric model inputs of the direction family.
-DIRECTION_FEATURES = [c for c in DIRECTION_COLUMNS if c not in ("symbol", "ts")]
+# The numeric model inputs of the direction family: bar values, return, moving averages,
+# momentum and volatility (the three ratio columns are published but not model inputs).
+DIRECTION_FEATURES = [
+    "close",
+    "open",
+    "high",
+    "low",
+    "volume",
+    "daily_return",
+    "sma_20d",
+    "sma_50d",
+    "sma_ratio",
+    "momentum_5",
+    "momentum_10",
+    "roc_10",
+    "volatility_20",
+    "volatility_10",
+]
 
 
 def calendar_means(

@@ -13,12 +13,12 @@ from barwise.session import run_dir
 from barwise.sources import catalog
 from barwise.sources.tables import read_table
 
-DEFAULT_RANGE = ("2023-01-01 00:00:00", "2023-12-31 23:59:59")
+DEFAULT_RANGE = ("2024-10-01 00:00:00", "2024-12-31 23:59:59")
 
 
-def first_symbol(bars: DataFrame) -> str:
-    """The alphabetically first symbol: one scalar, used as a default parameter."""
-    return bars.agg(F.min("symbol")).first()[0]
+def busiest_symbol(bars: DataFrame) -> str:
+    """The symbol with the most stored bars (first by name on ties): one scalar, used as a default."""
+    return bars.groupBy("symbol").count().orderBy(F.col("count").desc(), "symbol").first()["symbol"]
 
 
 def sql_parameterized(
@@ -32,7 +32,7 @@ def sql_parameterized(
     """Rows of a bars table for one symbol and time range, with table name and values bound."""
     bars = read_table(spark, base, "bars").select(*BAR_TABLE_COLUMNS)
     bars.createOrReplaceTempView(table)
-    chosen = symbol if symbol is not None else first_symbol(bars)
+    chosen = symbol if symbol is not None else busiest_symbol(bars)
     return catalog.bars_in_range(spark, table, chosen, start, end)
 
 
@@ -59,6 +59,6 @@ def alert_log_load(spark: SparkSession, base: str) -> DataFrame:
 # Reference SQL (DuckDB) for the bound-parameter bar query with its default values.
 SQL_PARAMETERIZED_SQL = """
 SELECT symbol, ts, open, high, low, close, volume, seq, source, ingested_at FROM bars
-WHERE symbol = (SELECT min(symbol) FROM bars)
-  AND ts BETWEEN TIMESTAMPTZ '2023-01-01 00:00:00+00' AND TIMESTAMPTZ '2023-12-31 23:59:59+00'
+WHERE symbol = (SELECT symbol FROM bars GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1)
+  AND ts BETWEEN TIMESTAMPTZ '2024-10-01 00:00:00+00' AND TIMESTAMPTZ '2024-12-31 23:59:59+00'
 """

@@ -50,10 +50,10 @@ def strict_payload(payload: Column) -> Column:
 class Message:
     """Column accessors over one parsed JSON payload."""
 
-    def __init__(self, payload: Column):
+    def __init__(self, payload: Column, variant: Column | None = None, strict: Column | None = None):
         self.payload = payload
-        self.strict = strict_payload(payload)
-        self.variant = F.try_parse_json(self.strict)
+        self.strict = strict if strict is not None else strict_payload(payload)
+        self.variant = variant if variant is not None else F.try_parse_json(self.strict)
 
     @property
     def is_object(self) -> Column:
@@ -101,6 +101,13 @@ def messages(topics: DataFrame, topic: str) -> DataFrame:
     return topics.filter(F.col("topic") == topic)
 
 
+def parsed(topics: DataFrame, topic: str) -> tuple[DataFrame, Message]:
+    """Rows of one topic with the payload parsed once into ``_strict`` and ``_v`` columns."""
+    rows = messages(topics, topic).withColumn("_strict", strict_payload(F.col("payload")))
+    rows = rows.withColumn("_v", F.try_parse_json(F.col("_strict")))
+    return rows, Message(F.col("payload"), F.col("_v"), F.col("_strict"))
+
+
 def event_time(m: Message, key: str = "timestamp") -> Column:
     """UTC time from ISO text (offset applied, naive text read as UTC) or epoch seconds; else null."""
     text = m.text(key)
@@ -113,15 +120,17 @@ def event_time(m: Message, key: str = "timestamp") -> Column:
     return F.coalesce(iso, from_number)
 
 
-def decode_raw(topics: DataFrame, load_time: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def decode_raw(
+    topics: DataFrame, load_time: Column | None = None, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """(decoded raw bar events, quarantined messages) from ``stock.raw`` rows.
 
     A message is quarantined when its payload is not a JSON object or its symbol
     is absent, null or empty. Prices are JSON numbers (quoted numbers give null);
-    volume is truncated toward zero.
+    volume is truncated toward zero. ``keep`` names source columns to carry along
+    (such as ``broker_ts`` for arrival order).
     """
-    m = Message(F.col("payload"))
-    raw = messages(topics, RAW_TOPIC)
+    raw, m = parsed(topics, RAW_TOPIC)
     symbol = m.scalar_text("symbol")
     ok = m.is_object & symbol.isNotNull() & (symbol != "")
     tagged = raw.withColumn("_ok", F.coalesce(ok, F.lit(False)))
@@ -129,6 +138,7 @@ def decode_raw(topics: DataFrame, load_time: Column | None = None) -> tuple[Data
     decoded = tagged.filter("_ok").select(
         "partition",
         "offset",
+        *keep,
         symbol.alias("symbol"),
         event_time(m).alias("ts"),
         *[m.number(c).alias(c) for c in ["open", "high", "low", "close"]],
@@ -148,7 +158,7 @@ def decode_ticks(
     or a price that is neither a number nor text of a number are skipped. A
     missing time takes the processing time.
     """
-    m = Message(F.col("payload"))
+    rows, m = parsed(topics, TICK_TOPIC)
     symbol = m.scalar_text("symbol")
     price = F.coalesce(m.number("price"), m.text("price").try_cast("double"))
     ok = m.is_object & symbol.isNotNull() & (symbol != "") & price.isNotNull()
@@ -158,7 +168,7 @@ def decode_ticks(
         ok = ok & symbol.isin(allowed)
     now = clock if clock is not None else F.current_timestamp()
     ts = F.when(m.present("timestamp"), event_time(m)).otherwise(now)
-    return messages(topics, TICK_TOPIC).filter(F.coalesce(ok, F.lit(False))).select(
+    return rows.filter(F.coalesce(ok, F.lit(False))).select(
         "partition",
         "offset",
         symbol.alias("symbol"),
@@ -170,10 +180,10 @@ def decode_ticks(
 
 def decode_alerts(topics: DataFrame, load_time: Column | None = None) -> DataFrame:
     """Alert-table rows from ``drift.alerts`` messages that are JSON objects; type and severity are dropped."""
-    m = Message(F.col("payload"))
+    rows, m = parsed(topics, ALERT_TOPIC)
     now = load_time if load_time is not None else F.current_timestamp()
     stamp = F.coalesce(m.scalar_text("timestamp"), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
-    return messages(topics, ALERT_TOPIC).filter(m.is_object).select(
+    return rows.filter(m.is_object).select(
         "partition",
         "offset",
         stamp.alias("timestamp"),
@@ -187,9 +197,9 @@ def decode_alerts(topics: DataFrame, load_time: Column | None = None) -> DataFra
 
 def retrain_requests(alerts: DataFrame) -> DataFrame:
     """Alerts that trigger retraining: severity HIGH in any case; a missing symbol is UNKNOWN."""
-    m = Message(F.col("payload"))
+    rows, m = parsed(alerts, ALERT_TOPIC)
     symbol = m.scalar_text("symbol")
-    return messages(alerts, ALERT_TOPIC).filter(
+    return rows.filter(
         m.is_object & F.coalesce(F.upper(m.scalar_text("severity")) == "HIGH", F.lit(False))
     ).select(
         "partition",
@@ -201,10 +211,10 @@ def retrain_requests(alerts: DataFrame) -> DataFrame:
 
 def decode_features(topics: DataFrame) -> DataFrame:
     """Feature messages as typed columns under their message names, with arrival order fields."""
-    m = Message(F.col("payload"))
+    rows, m = parsed(topics, FEATURE_TOPIC)
     symbol = m.scalar_text("symbol")
     ok = m.is_object & symbol.isNotNull() & (symbol != "")
-    return messages(topics, FEATURE_TOPIC).filter(F.coalesce(ok, F.lit(False))).select(
+    return rows.filter(F.coalesce(ok, F.lit(False))).select(
         "partition",
         "offset",
         "broker_ts",
@@ -226,7 +236,7 @@ def encode(df: DataFrame, key: str | None, fields: Sequence[str | Column]) -> Da
 
 
 def contract_check(
-    payload: Column,
+    m: Message,
     required: dict[str, str],
     optional: dict[str, str],
     extra_rules: Sequence[tuple[str, Column]] = (),
@@ -237,10 +247,9 @@ def contract_check(
     ``required`` and ``optional`` map keys to ``"string"`` or ``"number"``.
     Optional keys are allowed (and type-checked) unless ``strict``, in which case
     they count as extra keys. ``extra_rules`` are (code, condition) pairs built
-    on a ``Message`` over the same payload. Violations are sorted ascending; a
-    payload that is not a JSON object has the single code ``not_json``.
+    on the same ``Message``. Violations are sorted ascending; a payload that is
+    not a JSON object has the single code ``not_json``.
     """
-    m = Message(payload)
     allowed = dict(required) if strict else {**required, **optional}
     codes: list[Column] = []
     for key in required:
@@ -262,9 +271,8 @@ def _timestamp_rule(m: Message) -> Column:
     return m.is_string("timestamp") & ~m.text("timestamp").rlike(ISO_TIMESTAMP)
 
 
-def raw_contract(payload: Column) -> tuple[Column, Column]:
+def raw_contract(m: Message) -> tuple[Column, Column]:
     """The raw bar event contract."""
-    m = Message(payload)
     volume = m.number("volume")
     rules = [
         ("symbol_length", m.is_string("symbol") & ~F.length(m.text("symbol")).between(1, 10)),
@@ -281,12 +289,11 @@ def raw_contract(payload: Column) -> tuple[Column, Column]:
         "close": "number",
         "volume": "number",
     }
-    return contract_check(payload, required, {}, rules)
+    return contract_check(m, required, {}, rules)
 
 
-def features_contract(payload: Column, strict: bool = False) -> tuple[Column, Column]:
+def features_contract(m: Message, strict: bool = False) -> tuple[Column, Column]:
     """The feature event contract; lenient mode also allows the keys producers add."""
-    m = Message(payload)
     required = {"symbol": "string", "timestamp": "string"}
     required.update({k: "number" for k in ["MA_10", "MA_50", "Return", "Lag_1", "Lag_2", "Volatility"]})
     optional = {k: "number" for k in ["close", "SMA_20", "EMA_20", "Volume_Change"]}
@@ -294,12 +301,11 @@ def features_contract(payload: Column, strict: bool = False) -> tuple[Column, Co
         ("timestamp_format", _timestamp_rule(m)),
         ("volatility_negative", m.is_number("Volatility") & (m.number("Volatility") < 0)),
     ]
-    return contract_check(payload, required, optional, rules, strict)
+    return contract_check(m, required, optional, rules, strict)
 
 
-def alert_contract(payload: Column, strict: bool = False) -> tuple[Column, Column]:
+def alert_contract(m: Message, strict: bool = False) -> tuple[Column, Column]:
     """The drift alert contract; lenient mode also allows a string severity."""
-    m = Message(payload)
     required = {
         "type": "string",
         "symbol": "string",
@@ -315,12 +321,13 @@ def alert_contract(payload: Column, strict: bool = False) -> tuple[Column, Colum
         ("enum:metric", m.is_string("metric") & ~m.text("metric").isin("price", "return", "volatility")),
         ("threshold_negative", m.is_number("threshold") & (m.number("threshold") < 0)),
     ]
-    return contract_check(payload, required, {"severity": "string"}, rules, strict)
+    return contract_check(m, required, {"severity": "string"}, rules, strict)
 
 
 def check_topic(topics: DataFrame, topic: str, contract) -> DataFrame:
     """One (partition, offset, valid, violations) row per message of ``topic``."""
-    valid, violations = contract(F.col("payload"))
-    return messages(topics, topic).select(
+    rows, m = parsed(topics, topic)
+    valid, violations = contract(m)
+    return rows.select(
         "partition", "offset", valid.alias("valid"), violations.alias("violations")
     )

@@ -8,6 +8,7 @@ from barwise.queries import features as fq
 from barwise.queries import market as mq
 from barwise.queries import messages as msg
 from barwise.queries import monitoring as mon
+from barwise.queries import storage as st
 from tests.compare import assert_frames_match
 
 CASES = {
@@ -25,6 +26,7 @@ CASES = {
 
 
 CASES.update({
+    "sql_parameterized": (st.sql_parameterized, st.SQL_PARAMETERIZED_SQL, ["seq"]),
     "rsi": (mq.rsi, mq.RSI_SQL, ["symbol", "ts"]),
     "macd": (mq.macd, mq.MACD_SQL, ["symbol", "ts"]),
     "atr": (mq.atr, mq.ATR_SQL, ["symbol", "ts"]),
