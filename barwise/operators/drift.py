@@ -2,9 +2,9 @@
 
 Per-metric work is expressed on a long (metric, value) table built with
 ``stack``, so every metric shares one scan and one shuffle. Kolmogorov-Smirnov
-statistics never sort a metric in one task: values are cut into buckets at
-approximate quantiles (a fixed-size grid per metric), counted per bucket, and
-cumulative counts come from bucket totals plus in-bucket running sums.
+statistics never sort a metric in one task: the exact test takes running
+totals inside order-preserving value buckets plus bucket offsets; the
+approximate test counts rows per cell of a fixed-size quantile grid.
 """
 
 from __future__ import annotations
@@ -111,20 +111,28 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(lam < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def _quantile_grid(long: DataFrame, points: int, accuracy: int, by_side: bool) -> DataFrame:
-    """Per metric, a sorted array of approximate quantiles (of each side, or pooled)."""
-    probs = [i / points for i in range(1, points)]
-    keys = ["metric", "side"] if by_side else ["metric"]
-    q = long.groupBy(*keys).agg(F.percentile_approx("value", probs, accuracy).alias("_q"))
-    return q.groupBy("metric").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_q")))).alias("_grid"))
+def order_bucket(value: Column, per_binade: int = 1024) -> Column:
+    """An integer that never decreases as ``value`` grows: binary exponent and top mantissa bits.
 
-
-def _cell(value: Column, grid: Column) -> Column:
-    """Index of the grid cell holding ``value``: the number of grid points below it."""
-    return F.size(F.filter(grid, lambda g: g < value))
+    Gives about ``per_binade`` buckets per power of two, so running totals over
+    values spread across many tasks without a data-dependent grid.
+    """
+    a = F.abs(value)
+    e = F.floor(F.log2(a))
+    frac = F.floor((a / F.pow(F.lit(2.0), e) - 1.0) * per_binade)
+    mag = (e + 1100) * per_binade + frac
+    big = F.lit(3000 * per_binade)
+    return (
+        F.when(value == 0, F.lit(0))
+        .when(value == F.lit(float("inf")), big)
+        .when(value == F.lit(float("-inf")), -big)
+        .when(value > 0, mag + 1)
+        .otherwise(-(mag + 1))
+        .cast("long")
+    )
 
 
-def _ks_rows(long: DataFrame, sizes: DataFrame, cum: DataFrame) -> DataFrame:
+def _ks_rows(sizes: DataFrame, cum: DataFrame) -> DataFrame:
     gap = F.abs(F.col("cum_b") / F.col("n_baseline") - F.col("cum_c") / F.col("n_current"))
     d = cum.groupBy("metric").agg(F.max(gap).alias("_d"))
     out = sizes.join(d, "metric", "left")
@@ -149,24 +157,27 @@ def _side_sizes(long: DataFrame, metric_names: Sequence[str]) -> DataFrame:
     return names.join(sizes, "metric", "left").fillna(0, subset=["n_baseline", "n_current"])
 
 
-def ks_exact(
-    rows: DataFrame, metrics: dict[str, str], is_baseline: Column, grid_points: int = 256
-) -> DataFrame:
-    """Exact two-sample KS statistic per metric between baseline and current rows."""
+def _long_sides(rows: DataFrame, metrics: dict[str, str], is_baseline: Column) -> DataFrame:
     long = long_metrics(rows.withColumn("_base", is_baseline), metrics, ["_base"]).select(
         "metric", "value", F.when(F.col("_base"), "b").otherwise("c").alias("side")
     )
-    long = long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    return long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+
+
+def ks_exact(rows: DataFrame, metrics: dict[str, str], is_baseline: Column) -> DataFrame:
+    """Exact two-sample KS statistic per metric between baseline and current rows.
+
+    Values are counted per distinct value and side; cumulative counts come from
+    running totals over order-preserving value buckets.
+    """
+    long = _long_sides(rows, metrics, is_baseline)
     counts = long.groupBy("metric", "value").agg(
         F.count(F.when(F.col("side") == "b", 1)).alias("b"),
         F.count(F.when(F.col("side") == "c", 1)).alias("c"),
     )
-    grid = _quantile_grid(long, grid_points, 10000, by_side=False)
-    bucketed = counts.join(F.broadcast(grid), "metric").withColumn("_cell", _cell(F.col("value"), F.col("_grid")))
-    cum = running_totals(bucketed.drop("_grid"), ["metric"], "value", ["b", "c"], F.col("_cell"))
-    cum = cum.withColumnRenamed("cum_b", "cum_b").withColumnRenamed("cum_c", "cum_c")
+    cum = running_totals(counts, ["metric"], "value", ["b", "c"], order_bucket(F.col("value")))
     sizes = _side_sizes(long, list(metrics))
-    return _ks_rows(long, sizes, cum.join(sizes, "metric"))
+    return _ks_rows(sizes, cum.join(sizes, "metric"))
 
 
 def ks_approx(
@@ -176,22 +187,53 @@ def ks_approx(
     grid_points: int = 200,
     accuracy: int = 10000,
 ) -> DataFrame:
-    """KS statistic evaluated on a per-side quantile grid; error at most about 1/grid_points + 2/accuracy."""
-    long = long_metrics(rows.withColumn("_base", is_baseline), metrics, ["_base"]).select(
-        "metric", "value", F.when(F.col("_base"), "b").otherwise("c").alias("side")
+    """KS statistic evaluated on each side's approximate quantiles; error about 1/grid_points + 2/accuracy.
+
+    The grid (at most 2·grid_points values per metric, fixed by the parameters)
+    is read on the driver and turned into ``Bucketizer`` splits; each grid value
+    gets a cell of its own so ties at grid values count exactly. Rows are then
+    counted per cell, a tiny table.
+    """
+    import numpy as np
+    from pyspark.ml.feature import Bucketizer
+
+    names = list(metrics)
+    probs = [i / grid_points for i in range(1, grid_points)]
+    wide = rows.select(*[F.col(c).cast("double").alias(n) for n, c in metrics.items()], is_baseline.alias("_base"))
+    finite = {n: F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), F.col(n)) for n in names}
+    sketch = wide.groupBy("_base").agg(
+        *[F.percentile_approx(finite[n], probs, accuracy).alias(n) for n in names]
+    ).collect()
+    splits = []
+    for n in names:
+        pts = sorted({float(v) for r in sketch for v in (r[n] or []) if v is not None})
+        edges = [-np.inf]
+        for g in pts:
+            for x in (g, float(np.nextafter(g, np.inf))):
+                if x > edges[-1]:
+                    edges.append(x)
+        if edges[-1] < np.inf:
+            edges.append(np.inf)
+        if len(edges) < 3:
+            edges = [-np.inf, 0.0, np.inf]
+        splits.append(edges)
+    cells = Bucketizer(
+        splitsArray=splits, inputCols=names, outputCols=[f"_cell_{n}" for n in names], handleInvalid="keep"
+    ).transform(wide.na.fill(float("nan"), subset=names))
+    pairs = ", ".join(f"'{n}', `_cell_{n}`, `{n}`" for n in names)
+    long = cells.selectExpr("_base", f"stack({len(names)}, {pairs}) AS (metric, _cell, value)")
+    long = long.filter(F.col("value").isNotNull() & ~F.isnan("value")).withColumn(
+        "side", F.when(F.col("_base"), "b").otherwise("c")
     )
-    long = long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    grid = _quantile_grid(long, grid_points, accuracy, by_side=True)
-    cells = long.join(F.broadcast(grid), "metric").withColumn("_cell", _cell(F.col("value"), F.col("_grid")))
-    per_cell = cells.groupBy("metric", "_cell").agg(
+    per_cell = long.groupBy("metric", "_cell").agg(
         F.count(F.when(F.col("side") == "b", 1)).alias("b"),
         F.count(F.when(F.col("side") == "c", 1)).alias("c"),
     )
-    # The cell table has at most 2·grid_points rows per metric.
+    # The cell table has at most 4·grid_points rows per metric.
     w = Window.partitionBy("metric").orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
     cum = per_cell.withColumn("cum_b", F.sum("b").over(w)).withColumn("cum_c", F.sum("c").over(w))
-    sizes = _side_sizes(long, list(metrics))
-    return _ks_rows(long, sizes, cum.join(sizes, "metric"))
+    sizes = _side_sizes(long, names)
+    return _ks_rows(sizes, cum.join(sizes, "metric"))
 
 
 def tenth_message_checks(

@@ -9,7 +9,8 @@ from barwise.operators import bars as bar_ops
 from barwise.operators import indicators as ind
 from barwise.operators import quality, reports
 from barwise.operators.features import direction_features
-from barwise.sources.tables import read_table
+from barwise.session import run_dir
+from barwise.sources.tables import materialize, read_table
 
 # A fixed clock for stamped tables, so reruns give the same rows.
 DEFAULT_CLOCK = "2025-01-01 00:00:00"
@@ -52,10 +53,12 @@ def silver_bars(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gold_features(spark: SparkSession, base: str) -> DataFrame:
-    """Gold model-ready features from silver bars with a perfect quality score."""
-    return ind.gold_features(
-        silver_bars(spark, base), generated_at=F.to_timestamp(F.lit(DEFAULT_CLOCK))
-    )
+    """Gold model-ready features from the silver table's rows with a perfect quality score.
+
+    The silver rows are written first and the gold plan starts from those files.
+    """
+    silver = materialize(silver_bars(spark, base), f"{run_dir(spark, 'silver')}/silver")
+    return ind.gold_features(silver, generated_at=F.to_timestamp(F.lit(DEFAULT_CLOCK)))
 
 
 def rsi(spark: SparkSession, base: str) -> DataFrame:

@@ -61,7 +61,7 @@ def drift_mean_shift(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOF
 
 def drift_baseline_fit(spark: SparkSession, base: str, per_symbol: bool = False) -> DataFrame:
     """Baselines of price, return and volatility fitted on the training split."""
-    rows = training_split(regression_features(read_table(spark, base, "bars")), min_rows=0)
+    rows = training_split(feature_table(spark, base, "baseline-fit"), min_rows=0)
     return drift.fit_baselines(rows.filter("is_train"), DRIFT_METRICS, per_symbol)
 
 
@@ -71,8 +71,18 @@ def drift_rolling_shift(spark: SparkSession, base: str, threshold: float = 2.0)
     return drift.rolling_shift(rows, DRIFT_METRICS, drift.baselines_frame(spark), threshold)
 
 
-def _ks_input(spark: SparkSession, base: str):
+def feature_table(spark: SparkSession, base: str, job: str) -> DataFrame:
+    """The regression feature rows, written once to the shared folder and read back.
+
+    Jobs that read the features from several branches then scan files instead
+    of recomputing the window pipeline per branch.
+    """
     rows = regression_features(read_table(spark, base, "bars"))
+    return materialize(rows, f"{run_dir(spark, job)}/features")
+
+
+def _ks_input(spark: SparkSession, base: str, job: str):
+    rows = feature_table(spark, base, job)
     return rows, F.col("ts") < F.to_timestamp(F.lit(DEFAULT_CUTOFF))
 
 
@@ -81,7 +91,7 @@ def ks_drift_check(spark: SparkSession, base: str) -> DataFrame:
 
     Drifted features are appended with their detection time to a drift-test table.
     """
-    rows, is_base = _ks_input(spark, base)
+    rows, is_base = _ks_input(spark, base, "ks-drift-input")
     folder = run_dir(spark, "ks-drift")
     result = materialize(drift.ks_exact(rows, FEATURE_METRICS, is_base), f"{folder}/result")
     detected = result.filter(F.col("status") == "DRIFT_DETECTED").withColumn("timestamp", clock())
@@ -91,7 +101,7 @@ def ks_drift_check(spark: SparkSession, base: str) -> DataFrame:
 
 def drift_ks_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate KS test per regression feature on quantile grids, for very large histories."""
-    rows, is_base = _ks_input(spark, base)
+    rows, is_base = _ks_input(spark, base, "ks-approx-input")
     return drift.ks_approx(rows, FEATURE_METRICS, is_base)
 
 
@@ -230,7 +240,8 @@ def training_set_lookup(spark: SparkSession, base: str, exclude=("feature_versio
     """Direction labels with gold features attached by (symbol, ts)."""
     bars = read_table(spark, base, "bars")
     labels = direction_features(bars).select("symbol", "ts", "direction")
-    gold = gold_features(silver_bars(spark, base), generated_at=clock())
+    silver = materialize(silver_bars(spark, base), f"{run_dir(spark, 'silver')}/silver")
+    gold = gold_features(silver, generated_at=clock())
     return labels.join(gold, ["symbol", "ts"], "left").drop(*exclude)
 
 
