@@ -133,7 +133,9 @@ def order_bucket(value: Column, per_binade: int = 1024) -> Column:
 
 
 def _ks_rows(sizes: DataFrame, cum: DataFrame) -> DataFrame:
-    gap = F.abs(F.col("cum_b") / F.col("n_baseline") - F.col("cum_c") / F.col("n_current"))
+    gap = F.abs(
+        F.try_divide(F.col("cum_b"), F.col("n_baseline")) - F.try_divide(F.col("cum_c"), F.col("n_current"))
+    )
     d = cum.groupBy("metric").agg(F.max(gap).alias("_d"))
     out = sizes.join(d, "metric", "left")
     empty = (F.col("n_baseline") == 0) | (F.col("n_current") == 0)
