@@ -119,8 +119,8 @@ def demo_features(
     """The demo feature set per symbol, ordered by (ts, seq).
 
     ``ema_20_adj`` is the weight-normalised EMA: sum of w^i·close(t - i) over
-    sum of w^i for the whole history, w = 19/21. It equals the recursive EMA of
-    close with the same weights divided by the recursive EMA of a constant one.
+    sum of w^i for the whole history, w = 19/21: the ratio of two recursive EMAs
+    (of close and of a constant one), each seeded with alpha times its first value.
     """
     clean = bars.select("symbol", "ts", "seq", "open", "close", "volume").filter(
         ~is_missing(F.col("close"))
@@ -141,8 +141,11 @@ def demo_features(
         (safe_div(F.col("volume"), prev_volume) - 1).alias("volume_change"),
     ).filter(~F.col(HALO))
     alpha = 2.0 / 21.0
-    feats = feats.withColumn("_one", F.lit(1.0))
-    feats = ema(feats, keys, "close", alpha, "_num")
+    # Seeding both recursions with alpha times the first value makes them alpha·sum(w^i·x) and alpha·sum(w^i).
+    first = F.col(POS) == 0
+    feats = feats.withColumn("_x", F.when(first, alpha * F.col("close")).otherwise(F.col("close")))
+    feats = feats.withColumn("_one", F.when(first, F.lit(alpha)).otherwise(F.lit(1.0)))
+    feats = ema(feats, keys, "_x", alpha, "_num")
     feats = ema(feats, keys, "_one", alpha, "_den")
     return feats.select(
         "symbol",

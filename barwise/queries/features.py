@@ -44,7 +44,7 @@ def latest_per_symbol(spark: SparkSession, base: str) -> DataFrame:
     ).select("symbol", "_r.*")
 
 
-# Reference SQL (DuckDB) for the hourly event bars.
+# DuckDB SQL stating the hourly event bars.
 EVENT_BARS_SQL = """
 SELECT upper(event_type) AS symbol,
        date_trunc('hour', ts::TIMESTAMPTZ) AS ts,
@@ -59,7 +59,7 @@ WHERE value > 0 AND event_type IS NOT NULL AND ts IS NOT NULL
 GROUP BY 1, 2
 """
 
-# Reference SQL (DuckDB) for the regression features over a table named bars.
+# DuckDB SQL stating the regression features over a table named bars.
 REGRESSION_FEATURES_SQL = """
 WITH RECURSIVE b AS (
   SELECT DISTINCT symbol, ts, seq, open, high, low, close, volume FROM bars
@@ -111,3 +111,68 @@ EVENT_FEATURES_REGRESSION_SQL = (
     "WITH RECURSIVE bars AS (" + EVENT_BARS_SQL + ")"
     + REGRESSION_FEATURES_SQL.replace("WITH RECURSIVE b AS", ", b AS", 1)
 )
+
+# DuckDB SQL stating the direction features and labels over a table named bars.
+FEATURES_DIRECTION_SQL = """
+WITH l AS (
+  SELECT symbol, ts, open, high, low, close, volume FROM bars
+  QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY seq DESC) = 1
+),
+a AS (
+  SELECT *,
+    close / nullif(lag(close) OVER w, 0) - 1 AS daily_return,
+    high / nullif(low, 0) AS high_low_ratio,
+    close / nullif(open, 0) AS close_open_ratio,
+    volume / nullif(lag(volume) OVER w, 0) - 1 AS volume_change,
+    avg(close) OVER (PARTITION BY symbol ORDER BY ts RANGE BETWEEN INTERVAL 20 DAYS PRECEDING AND CURRENT ROW) AS sma_20d,
+    avg(close) OVER (PARTITION BY symbol ORDER BY ts RANGE BETWEEN INTERVAL 50 DAYS PRECEDING AND CURRENT ROW) AS sma_50d,
+    (close - lag(close, 5) OVER w) / nullif(lag(close, 5) OVER w, 0) AS momentum_5,
+    (close - lag(close, 10) OVER w) / nullif(lag(close, 10) OVER w, 0) AS momentum_10,
+    (close / nullif(lag(close, 10) OVER w, 0) - 1) * 100 AS roc_10
+  FROM l WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+b AS (
+  SELECT *, close / nullif(sma_20d, 0) AS sma_ratio,
+    stddev_pop(daily_return) OVER (PARTITION BY symbol ORDER BY ts ROWS 20 PRECEDING) AS volatility_20,
+    stddev_pop(daily_return) OVER (PARTITION BY symbol ORDER BY ts ROWS 10 PRECEDING) AS volatility_10
+  FROM a
+),
+s AS (
+  SELECT * FROM b WHERE COLUMNS(* EXCLUDE (symbol, ts)) IS NOT NULL
+    AND NOT (isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) OR isnan(daily_return)
+      OR isnan(high_low_ratio) OR isnan(close_open_ratio) OR isnan(volume_change) OR isnan(sma_20d)
+      OR isnan(sma_50d) OR isnan(sma_ratio) OR isnan(momentum_5) OR isnan(momentum_10) OR isnan(roc_10)
+      OR isnan(volatility_20) OR isnan(volatility_10))
+),
+t AS (SELECT *, lead(close) OVER (PARTITION BY symbol ORDER BY ts) AS next_close FROM s)
+SELECT symbol, ts, open, high, low, close, volume, daily_return, high_low_ratio, close_open_ratio,
+  volume_change, sma_20d, sma_50d, sma_ratio, momentum_5, momentum_10, roc_10, volatility_20, volatility_10,
+  CASE WHEN next_close > close THEN 1 ELSE 0 END::INT AS direction, 'v1' AS feature_version
+FROM t WHERE next_close IS NOT NULL
+"""
+
+# DuckDB SQL stating the demo feature set over a table named bars.
+DEMO_FEATURES_SQL = """
+WITH RECURSIVE b AS (
+  SELECT DISTINCT symbol, ts, seq, open, close, volume FROM bars WHERE close IS NOT NULL AND NOT isnan(close)
+),
+n AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, seq) AS rn FROM b),
+e AS (
+  SELECT symbol, rn, close::DOUBLE AS num, 1.0::DOUBLE AS den FROM n WHERE rn = 1
+  UNION ALL
+  SELECT n.symbol, n.rn, n.close + (19.0 / 21) * e.num, 1 + (19.0 / 21) * e.den
+  FROM e JOIN n ON n.symbol = e.symbol AND n.rn = e.rn + 1
+),
+f AS (
+  SELECT n.*,
+    avg(close) OVER (PARTITION BY symbol ORDER BY rn ROWS 4 PRECEDING) AS sma_5,
+    CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS sma_20,
+    (close - open) / nullif(open, 0) AS intrabar_return,
+    CASE WHEN count(close) OVER w20 = 20 THEN stddev_samp(close) OVER w20 END AS price_std_20,
+    volume / nullif(lag(volume) OVER (PARTITION BY symbol ORDER BY rn), 0) - 1 AS volume_change
+  FROM n WINDOW w20 AS (PARTITION BY symbol ORDER BY rn ROWS 19 PRECEDING)
+)
+SELECT f.symbol, f.ts, f.seq, f.close, sma_5, sma_20, e.num / e.den AS ema_20_adj, intrabar_return,
+  price_std_20, volume_change
+FROM f JOIN e USING (symbol, rn)
+"""

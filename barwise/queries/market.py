@@ -9,8 +9,11 @@ from barwise.operators import bars as bar_ops
 from barwise.operators import indicators as ind
 from barwise.operators import quality, reports
 from barwise.operators.features import direction_features
+import uuid
+
 from barwise.session import run_dir
-from barwise.sources.tables import materialize, read_table
+from barwise.sources import catalog
+from barwise.sources.tables import read_table
 
 # A fixed clock for stamped tables, so reruns give the same rows.
 DEFAULT_CLOCK = "2025-01-01 00:00:00"
@@ -45,20 +48,37 @@ def bar_validation_report(spark: SparkSession, base: str) -> DataFrame:
     return quality.validation_report(read_table(spark, base, "bars"), watchlist(spark, base))
 
 
-def silver_bars(spark: SparkSession, base: str) -> DataFrame:
-    """Silver bars: last arrival per (symbol, ts), return, ingestion date and quality score."""
+def silver_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Silver rows: last arrival per (symbol, ts), return, ingestion date and quality score."""
     return ind.silver_bars(
         read_table(spark, base, "bars"), processed_at=F.to_timestamp(F.lit(DEFAULT_CLOCK))
     )
 
 
+def _layout(spark: SparkSession, job: str) -> str:
+    """Create the typed table layout in a fresh namespace prefix; returns the prefix."""
+    prefix = f"bw{uuid.uuid4().hex[:8]}"
+    catalog.create_layout(spark, run_dir(spark, job), prefix)
+    return prefix
+
+
+def silver_bars(spark: SparkSession, base: str) -> DataFrame:
+    """The silver table: created typed and commented if absent, its contents overwritten, then scanned."""
+    name = catalog.qualified(_layout(spark, "silver"), "raw_data", "stock_data_silver")
+    catalog.overwrite_rows(silver_rows(spark, base), name)
+    return spark.table(name)
+
+
 def gold_features(spark: SparkSession, base: str) -> DataFrame:
     """Gold model-ready features from the silver table's rows with a perfect quality score.
 
     The silver rows are written first and the gold plan starts from those files.
     """
-    silver = materialize(silver_bars(spark, base), f"{run_dir(spark, 'silver')}/silver")
-    return ind.gold_features(silver, generated_at=F.to_timestamp(F.lit(DEFAULT_CLOCK)))
+    silver = silver_bars(spark, base)
+    gold = ind.gold_features(silver, generated_at=F.to_timestamp(F.lit(DEFAULT_CLOCK)))
+    name = catalog.qualified(_layout(spark, "gold"), "features", "stock_features_gold")
+    catalog.overwrite_rows(gold, name)
+    return spark.table(name).select(*ind.GOLD_COLUMNS)
 
 
 def rsi(spark: SparkSession, base: str) -> DataFrame:
@@ -115,7 +135,7 @@ def tick_feed_profile(spark: SparkSession, base: str) -> DataFrame:
     return reports.tick_feed_profile(read_table(spark, base, "ticks"))
 
 
-# Reference SQL (DuckDB) for the tick bars.
+# DuckDB SQL stating the tick bars.
 BARS_FROM_TICKS_SQL = """
 WITH t AS (
   SELECT DISTINCT tick_id, upper(trim(symbol)) AS symbol, price, size, ts FROM ticks
@@ -129,7 +149,7 @@ SELECT symbol, time_bucket(INTERVAL 15 MINUTE, ts) AS ts,
 FROM t GROUP BY 1, 2
 """
 
-# Reference SQL (DuckDB) for the tick-feed profile.
+# DuckDB SQL stating the tick-feed profile.
 TICK_FEED_PROFILE_SQL = """
 SELECT nullif(upper(trim(symbol)), '') AS symbol, count(*)::BIGINT AS ticks,
   (count(*) - count(DISTINCT tick_id))::BIGINT AS redelivered,
@@ -143,7 +163,7 @@ SELECT nullif(upper(trim(symbol)), '') AS symbol, count(*)::BIGINT AS ticks,
 FROM ticks GROUP BY 1
 """
 
-# Reference SQL (DuckDB) for the bars null profile.
+# DuckDB SQL stating the bars null profile.
 NULL_PROFILE_SQL = """
 UNPIVOT (SELECT
   count(*) FILTER (WHERE symbol IS NULL) AS symbol, count(*) FILTER (WHERE ts IS NULL) AS ts,
@@ -155,13 +175,13 @@ UNPIVOT (SELECT
 ON COLUMNS(*) INTO NAME column_name VALUE null_count
 """
 
-# Reference SQL (DuckDB) for the first 100 bars.
+# DuckDB SQL stating the first 100 bars.
 BAR_PREVIEW_SQL = """
 SELECT symbol, ts, open, high, low, close, volume, seq, source, ingested_at
 FROM bars ORDER BY symbol, ts, seq LIMIT 100
 """
 
-# Reference SQL (DuckDB) for the 20-bar Bollinger bands.
+# DuckDB SQL stating the 20-bar Bollinger bands.
 BOLLINGER_BANDS_SQL = """
 WITH b AS (
   SELECT symbol, ts, arg_max(close, seq) AS close FROM bars GROUP BY symbol, ts
@@ -178,7 +198,7 @@ SELECT symbol, ts, CASE WHEN n = 20 THEN m END AS middle,
 FROM w
 """
 
-# Reference SQL (DuckDB) for the whole-series bar verdicts of watched symbols.
+# DuckDB SQL stating the whole-series bar verdicts of watched symbols.
 BAR_VALIDATION_REPORT_SQL = """
 WITH w AS (SELECT symbol FROM listings WHERE on_watchlist),
 o AS (
@@ -233,7 +253,7 @@ n AS (
   FROM b WHERE close IS NOT NULL AND NOT isnan(close) AND NOT isinf(close) {extra}
 )"""
 
-# Reference SQL (DuckDB) for the 14-bar RSI with Wilder smoothing.
+# DuckDB SQL stating the 14-bar RSI with Wilder smoothing.
 RSI_SQL = "WITH RECURSIVE" + _INDICATOR_ROWS_SQL.format(extra="") + """,
 g AS (
   SELECT *, greatest(close - prev, 0) AS gain, greatest(prev - close, 0) AS loss,
@@ -252,7 +272,7 @@ SELECT g.symbol, g.ts, g.close,
 FROM g LEFT JOIN r USING (symbol, pos)
 """
 
-# Reference SQL (DuckDB) for the 12/26-bar MACD line.
+# DuckDB SQL stating the 12/26-bar MACD line.
 MACD_SQL = "WITH RECURSIVE" + _INDICATOR_ROWS_SQL.format(extra="") + """,
 e AS (
   SELECT symbol, pos, close::DOUBLE AS f, close::DOUBLE AS s FROM n WHERE pos = 0
@@ -263,7 +283,7 @@ e AS (
 SELECT n.symbol, n.ts, n.close, e.f - e.s AS macd FROM n JOIN e USING (symbol, pos)
 """
 
-# Reference SQL (DuckDB) for the 14-bar average true range.
+# DuckDB SQL stating the 14-bar average true range.
 ATR_SQL = "WITH RECURSIVE" + _INDICATOR_ROWS_SQL.format(
     extra="AND high IS NOT NULL AND NOT isnan(high) AND NOT isinf(high) "
     "AND low IS NOT NULL AND NOT isnan(low) AND NOT isinf(low)"

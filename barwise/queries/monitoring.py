@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.models.registry_store import Registry, now_ms
 from barwise.operators import drift, lookup, metrics, registry
 from barwise.operators.bars import latest_arrival
 from barwise.operators.features import REGRESSION_FEATURES, positions_by_time, regression_features
@@ -240,7 +241,7 @@ def training_set_lookup(spark: SparkSession, base: str, exclude=("feature_versio
     """Direction labels with gold features attached by (symbol, ts)."""
     bars = read_table(spark, base, "bars")
     labels = direction_features(bars).select("symbol", "ts", "direction")
-    silver = materialize(silver_bars(spark, base), f"{run_dir(spark, 'silver')}/silver")
+    silver = silver_bars(spark, base)
     gold = gold_features(silver, generated_at=clock())
     return labels.join(gold, ["symbol", "ts"], "left").drop(*exclude)
 
@@ -254,8 +255,30 @@ def training_set_asof(spark: SparkSession, base: str) -> DataFrame:
     return lookup.asof_backward(logs, right, ["symbol"], "ts", "feature_ts")
 
 
-def promotion_gate(spark: SparkSession, base: str, margin: float = 0.01) -> DataFrame:
-    """Champion against newest version of each model on common realised next closes."""
+def promotion_gate(
+    spark: SparkSession, base: str, margin: float = 0.01, registry_root: str | None = None
+) -> DataFrame:
+    """Champion against newest version of each model on common realised next closes.
+
+    Each decision is appended to the registry as a new version record: stage
+    Production and alias champion when promoted, else the version as it was.
+    """
+    decisions = materialize(_promotion_decisions(spark, base, margin), f"{run_dir(spark, 'promotion')}/decisions")
+    registry = Registry(spark, registry_root or run_dir(spark, "registry"))
+    promoted = decisions.select(
+        F.col("model_name").alias("name"),
+        F.col("candidate_version").alias("version"),
+        F.when(F.col("promote"), F.lit("Production")).otherwise(F.lit("None")).alias("stage"),
+        F.when(F.col("promote"), F.lit("champion")).alias("alias"),
+        F.lit(registry.user).alias("creator_user_id"),
+        F.lit(now_ms()).cast("long").alias("last_updated_timestamp"),
+        F.lit(None).cast("string").alias("run_id"),
+    ).filter(F.col("version").isNotNull())
+    promoted.write.mode("append").parquet(registry.versions_path)
+    return decisions
+
+
+def _promotion_decisions(spark: SparkSession, base: str, margin: float) -> DataFrame:
     versions = registry.champion_and_candidate(read_table(spark, base, "model_versions"))
     logs = read_table(spark, base, "inference_log")
     logged = logs.select("model_name").distinct()
@@ -292,7 +315,7 @@ def promotion_gate(spark: SparkSession, base: str, margin: float = 0.01) -> Data
     )
 
 
-# Reference SQL (DuckDB) for the per-symbol mean shift.
+# DuckDB SQL stating the per-symbol mean shift.
 DRIFT_MEAN_SHIFT_SQL = """
 SELECT symbol,
   count(close) FILTER (WHERE ts < TIMESTAMPTZ '2024-07-01 00:00:00+00' AND NOT isnan(close)) AS n_baseline,
@@ -305,7 +328,7 @@ SELECT symbol,
 FROM bars GROUP BY symbol
 """
 
-# Reference SQL (DuckDB) for the run leaderboard.
+# DuckDB SQL stating the run leaderboard.
 RUN_LEADERBOARD_SQL = """
 SELECT row_number() OVER (ORDER BY metrics['f1_score'] DESC NULLS LAST, run_id)::INT AS position,
   run_id, experiment_id, metrics['f1_score'] AS f1_score, metrics['accuracy'] AS accuracy,
@@ -316,7 +339,7 @@ FROM runs WHERE experiment_id IN (SELECT experiment_id FROM experiments WHERE na
 ORDER BY position LIMIT 10
 """
 
-# Reference SQL (DuckDB) for the newest runs of the experiment with the most runs.
+# DuckDB SQL stating the newest runs of the experiment with the most runs.
 RECENT_RUNS_SQL = """
 WITH e AS (SELECT experiment_id FROM runs GROUP BY 1 ORDER BY count(*) DESC, experiment_id LIMIT 1)
 SELECT row_number() OVER (ORDER BY start_time DESC, run_id)::INT AS position, run_id, status, start_time, end_time,
@@ -324,7 +347,7 @@ SELECT row_number() OVER (ORDER BY start_time DESC, run_id)::INT AS position, ru
 FROM runs WHERE experiment_id = (SELECT experiment_id FROM e) ORDER BY position LIMIT 10
 """
 
-# Reference SQL (DuckDB) for the latest numeric version of each matching model.
+# DuckDB SQL stating the latest numeric version of each matching model.
 LATEST_MODEL_VERSIONS_SQL = """
 SELECT name, max(version::BIGINT)::INT AS latest_version,
   arg_max(stage, version::BIGINT) AS stage, arg_max(alias, version::BIGINT) AS alias,
@@ -333,7 +356,7 @@ FROM model_versions WHERE name LIKE '%stock%' AND regexp_full_match(version, '[0
 GROUP BY name
 """
 
-# Reference SQL (DuckDB) for the realised next close of each log row, shared by the log reports.
+# DuckDB SQL stating the realised next close of each log row, shared by the log reports.
 REALISED_SQL = """
 WITH b AS (
   SELECT symbol, ts AS bar_ts, arg_max(close, seq) AS realised FROM bars WHERE close IS NOT NULL GROUP BY 1, 2
@@ -343,7 +366,7 @@ WITH b AS (
 ), r AS (SELECT l.*, b.realised FROM l JOIN b ON b.symbol = l.symbol AND b.bar_ts = l.next_ts)
 """
 
-# Reference SQL (DuckDB) for metrics of logged price predictions.
+# DuckDB SQL stating metrics of logged price predictions.
 LOGGED_REGRESSION_METRICS_SQL = REALISED_SQL + """
 , s AS (SELECT model_name, model_version, avg(realised) AS ybar FROM r GROUP BY 1, 2)
 SELECT r.model_name, r.model_version, count(*)::BIGINT AS n,
@@ -353,7 +376,7 @@ SELECT r.model_name, r.model_version, count(*)::BIGINT AS n,
 FROM r JOIN s USING (model_name, model_version) GROUP BY 1, 2
 """
 
-# Reference SQL (DuckDB) for the exact daily error report.
+# DuckDB SQL stating the exact daily error report.
 DAILY_ERROR_MONITOR_SQL = REALISED_SQL + """
 , e AS (
   SELECT model_name, model_version, (logged_at AT TIME ZONE 'UTC')::DATE AS day, abs(prediction - realised) AS err FROM r
@@ -363,7 +386,7 @@ SELECT model_name, model_version, day, count(*)::BIGINT AS n, avg(err) AS mean_e
 FROM e, m WHERE day BETWEEN end_day - 29 AND end_day GROUP BY 1, 2, 3
 """
 
-# Reference SQL (DuckDB) for the point-in-time feature lookup of each logged prediction.
+# DuckDB SQL stating the point-in-time feature lookup of each logged prediction.
 TRAINING_SET_ASOF_SQL = (
     "WITH f AS (" + REGRESSION_FEATURES_SQL + """),
 g AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY seq DESC) = 1)

@@ -56,7 +56,7 @@ def alert_log_load(spark: SparkSession, base: str) -> DataFrame:
     return rows
 
 
-# Reference SQL (DuckDB) for the bound-parameter bar query with its default values.
+# DuckDB SQL stating the bound-parameter bar query with its default values.
 SQL_PARAMETERIZED_SQL = """
 SELECT symbol, ts, open, high, low, close, volume, seq, source, ingested_at FROM bars
 WHERE symbol = (SELECT symbol FROM bars GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1)

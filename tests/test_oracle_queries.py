@@ -1,4 +1,4 @@
-"""Each job against its reference SQL in DuckDB at sf0.01."""
+"""Each job against SQL that states its result, run in DuckDB at sf0.01."""
 
 from __future__ import annotations
 
@@ -26,6 +26,8 @@ CASES = {
 
 
 CASES.update({
+    "features_direction": (fq.features_direction, fq.FEATURES_DIRECTION_SQL, ["symbol", "ts"]),
+    "demo_features": (fq.demo_features, fq.DEMO_FEATURES_SQL, ["seq"]),
     "sql_parameterized": (st.sql_parameterized, st.SQL_PARAMETERIZED_SQL, ["seq"]),
     "rsi": (mq.rsi, mq.RSI_SQL, ["symbol", "ts"]),
     "macd": (mq.macd, mq.MACD_SQL, ["symbol", "ts"]),
@@ -44,7 +46,7 @@ CASES.update({
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, spark, sf001, duck):
+def test_matches_duckdb_sql(name, spark, sf001, duck):
     fn, sql, keys = CASES[name]
     got = fn(spark, sf001).toPandas()
     want = duck.execute(sql).df()

@@ -127,6 +127,7 @@ def test_feature_contract_lenient_and_strict(spark):
 
 
 def test_raw_decoding_types_and_times(spark):
+    # Made-up messages: a quoted price, a fractional volume, an unreadable time, a missing symbol, a non-object.
     base = '{"symbol": "AB", "open": 1, "high": 2, "low": 0.5, "close": "1.5", "volume": 99.9, "timestamp": %s}'
     payloads = [base % '"2024-01-01T10:00:00-05:00"', base % "1704103200", base % '"n/a"', '{"open": 1}', "[1]"]
     decoded, quarantined = tp.decode_raw(topic_rows(spark, tp.RAW_TOPIC, payloads))
@@ -137,6 +138,7 @@ def test_raw_decoding_types_and_times(spark):
 
 
 def test_ticks_and_alerts(spark):
+    # Made-up feed messages, including an unreadable price and a heartbeat without a symbol.
     ticks = [
         '{"symbol": "AB", "price": "12.5", "timestamp": "2024-01-01T10:00:00"}',
         '{"symbol": "AB", "price": "N/A"}',
