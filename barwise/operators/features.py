@@ -20,10 +20,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import ieee_div, is_missing, safe_div
+from barwise.functions.columns import ieee_div, is_finite, is_missing, safe_div
 from barwise.operators.sequence import (
     BLK,
     DEFAULT_BLOCK_ROWS,
@@ -232,10 +232,44 @@ def calendar_means(
         .drop("_t")
         .withColumn("_us", micros)
     )
+    # Sums over [t - d, t] as differences of running sums: both frames only grow, so Spark
+    # evaluates them in one pass instead of re-aggregating each sliding frame. Only finite
+    # values are summed; NaN and infinite values are counted so the mean keeps IEEE semantics.
     base = Window.partitionBy(*keys, "_tblk").orderBy("_us")
+    upto = base.rangeBetween(Window.unboundedPreceding, 0)
+    v = F.col(col)
+    inf = F.lit(float("inf"))
+    parts = {
+        "s": F.when(is_finite(v), v),
+        "c": F.when(v.isNotNull(), F.lit(1)),
+        "nan": F.when(F.isnan(v), F.lit(1)),
+        "pinf": F.when(v == inf, F.lit(1)),
+        "ninf": F.when(v == -inf, F.lit(1)),
+    }
+    frames = {"": upto}
+    for d_ in days:
+        frames[str(d_)] = base.rangeBetween(Window.unboundedPreceding, -d_ * 86400 * 1_000_000 - 1)
+    cols, extra = [], []
+    for tag, frame in frames.items():
+        for k, expr in parts.items():
+            cols.append(F.coalesce(F.sum(expr).over(frame), F.lit(0)).alias(f"_{k}{tag}"))
+            extra.append(f"_{k}{tag}")
+    d = d.select("*", *cols)
     for d_, name in zip(days, names):
-        d = d.withColumn(name, F.avg(col).over(base.rangeBetween(-d_ * 86400 * 1_000_000, 0)))
-    return d.filter(~F.col("_thalo")).drop("_tblk", "_thalo", "_us")
+        def inside(k: str) -> Column:
+            return F.col(f"_{k}") - F.col(f"_{k}{d_}")
+
+        n = inside("c")
+        mean = inside("s") / n
+        d = d.withColumn(
+            name,
+            F.when(n == 0, F.lit(None).cast("double"))
+            .when((inside("nan") > 0) | ((inside("pinf") > 0) & (inside("ninf") > 0)), F.lit(float("nan")))
+            .when(inside("pinf") > 0, inf)
+            .when(inside("ninf") > 0, -inf)
+            .otherwise(mean),
+        )
+    return d.filter(~F.col("_thalo")).drop("_tblk", "_thalo", "_us", *extra)
 
 
 def direction_features(

@@ -155,3 +155,15 @@ def test_silver_quality_score(spark):
     assert len(out) == 3
     assert out.quality_score.tolist() == pytest.approx([1.0, 2 / 3, 1.0])
     assert out.close.tolist()[-1] == 1.6
+
+
+def test_calendar_means_brute_force_with_odd_values(spark):
+    vals = [1.0, 2.0, float("inf"), 3.0, None, float("nan"), 4.0] + [5.0] * 40
+    rows = [("S", START + dt.timedelta(days=3 * i), v) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, close double")
+    got = {r.ts: r.m for r in feat.calendar_means(df, "close", [20], ["m"]).collect()}
+    for _, t, _ in rows:
+        window = [x for (_, u, x) in rows if t - dt.timedelta(days=20) <= u <= t and x is not None]
+        want = sum(window) / len(window)
+        g = got[t]
+        assert (math.isnan(g) and math.isnan(want)) or g == pytest.approx(want, rel=1e-12)
