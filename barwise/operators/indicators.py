@@ -48,39 +48,63 @@ def number_by_time(df: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
     return with_positions(df, KEYS, ["ts"], time_bucket("ts", bucket_seconds))
 
 
-def wilder(
-    df: DataFrame, x: str, period: int, out: str, block_rows: int = DEFAULT_BLOCK_ROWS
-) -> DataFrame:
-    """Wilder smoothing of ``x`` (defined from position 1 on) per symbol.
+def wilder_inputs(blocked: DataFrame, period: int, with_range: bool) -> list[Column]:
+    """In-block columns feeding Wilder smoothing: gains, losses and (optionally) true ranges with their seeds.
 
-    On position ``period`` the value is the mean of ``x`` at positions 1 to
-    ``period``; after that avg = prev + (x - prev) / period. Earlier rows get
-    null. ``df`` must carry ``_pos``.
+    ``blocked`` must carry at least ``period + 1`` halo rows. The seed on
+    position ``period`` is the mean of the first ``period`` values (positions 1
+    to ``period``); the frame ending there holds exactly those rows.
     """
-    blocked = with_blocks(df, back=period, block_rows=block_rows)
-    seeded = blocked.withColumn(
-        "_seed", F.avg(x).over(last_rows(KEYS, period))
-    ).filter(~F.col(HALO)).drop(BLK, HALO)
-    y = F.when(F.col(POS) == period, F.col("_seed")).when(F.col(POS) > period, F.col(x))
-    seeded = seeded.withColumn("_y", y).withColumn("_wpos", F.col(POS) - period)
-    return ema(seeded, KEYS, "_y", 1.0 / period, out, pos="_wpos").drop("_y", "_wpos", "_seed")
-
-
-def rsi_from_positions(df: DataFrame, period: int = 14, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``rsi`` to rows carrying ``_pos`` and ``close``."""
-    blocked = with_blocks(df, back=1, block_rows=block_rows)
-    d = F.col("close") - F.lag("close", 1).over(block_window(KEYS))
-    ch = blocked.withColumn("_d", d).filter(~F.col(HALO)).drop(BLK, HALO)
-    ch = ch.withColumn("_gain", F.greatest(F.col("_d"), F.lit(0.0))).withColumn(
-        "_loss", F.greatest(-F.col("_d"), F.lit(0.0))
-    )
-    ch = wilder(ch, "_gain", period, "_avg_gain", block_rows)
-    ch = wilder(ch, "_loss", period, "_avg_loss", block_rows)
-    total = F.col("_avg_gain") + F.col("_avg_loss")
-    value = F.when(total == 0, F.lit(50.0)).otherwise(100.0 * F.col("_avg_gain") / total)
-    return ch.withColumn("rsi", F.when(F.col("_avg_gain").isNotNull(), value)).drop(
-        "_d", "_gain", "_loss", "_avg_gain", "_avg_loss"
-    )
+    w = block_window(KEYS)
+    prev = F.lag("close", 1).over(w)
+    change = F.col("close") - prev
+    gain = F.when(prev.isNotNull(), F.greatest(change, F.lit(0.0)))
+    loss = F.when(prev.isNotNull(), F.greatest(-change, F.lit(0.0)))
+    cols = [gain.alias("_gain"), loss.alias("_loss")]
+    if with_range:
+        tr = F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - prev), F.abs(F.col("low") - prev))
+        cols.append(F.when(prev.isNotNull(), tr).alias("_tr"))
+    return cols
+
+
+def wilder_seeds(names: Sequence[str], period: int) -> list[Column]:
+    return [F.avg(n).over(last_rows(KEYS, period)).alias(f"{n}_seed") for n in names]
+
+
+def wilder(df: DataFrame, x: str, period: int, out: str) -> DataFrame:
+    """Wilder smoothing of ``x`` (defined from position 1 on), seeded by ``{x}_seed``.
+
+    On position ``period`` the value is the seed (the mean of ``x`` at positions
+    1 to ``period``); after that avg = prev + (x - prev) / period. Earlier rows
+    get null. ``df`` must carry ``_pos``.
+    """
+    y = F.when(F.col(POS) == period, F.col(f"{x}_seed")).when(F.col(POS) > period, F.col(x))
+    seeded = df.withColumn("_y", y).withColumn("_wpos", F.col(POS) - period)
+    return ema(seeded, KEYS, "_y", 1.0 / period, out, pos="_wpos").drop("_y", "_wpos")
+
+
+def rsi_value(avg_gain: Column, avg_loss: Column) -> Column:
+    total = avg_gain + avg_loss
+    value = F.when(total == 0, F.lit(50.0)).otherwise(100.0 * avg_gain / total)
+    return F.when(avg_gain.isNotNull(), value)
+
+
+def with_indicator_inputs(
+    numbered: DataFrame, period: int, with_range: bool, extra: Sequence[Column] = (), back: int = 0,
+    ahead: int = 0, block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """One blocked pass: Wilder inputs and seeds plus any ``extra`` window columns; halos dropped."""
+    blocked = with_blocks(numbered, back=max(back, period + 1), ahead=ahead, block_rows=block_rows)
+    stage1 = blocked.select("*", *wilder_inputs(blocked, period, with_range), *extra)
+    names = ["_gain", "_loss"] + (["_tr"] if with_range else [])
+    stage2 = stage1.select("*", *wilder_seeds(names, period))
+    return stage2.filter(~F.col(HALO)).drop(BLK, HALO)
+
+
+def rsi_from_inputs(df: DataFrame, period: int = 14) -> DataFrame:
+    d = wilder(df, "_gain", period, "_avg_gain")
+    d = wilder(d, "_loss", period, "_avg_loss")
+    return d.withColumn("rsi", rsi_value(F.col("_avg_gain"), F.col("_avg_loss"))).drop("_avg_gain", "_avg_loss")
 
 
 def macd_from_positions(df: DataFrame, fast: int = 12, slow: int = 26) -> DataFrame:
@@ -90,25 +114,14 @@ def macd_from_positions(df: DataFrame, fast: int = 12, slow: int = 26) -> DataFr
     return d.withColumn("macd", F.col("_ema_fast") - F.col("_ema_slow")).drop("_ema_fast", "_ema_slow")
 
 
-def atr_from_positions(df: DataFrame, period: int = 14, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``atr`` to rows carrying ``_pos``, ``high``, ``low`` and ``close``."""
-    blocked = with_blocks(df, back=1, block_rows=block_rows)
-    prev = F.lag("close", 1).over(block_window(KEYS))
-    tr = F.greatest(
-        F.col("high") - F.col("low"), F.abs(F.col("high") - prev), F.abs(F.col("low") - prev)
-    )
-    d = blocked.withColumn("_tr", F.when(prev.isNotNull(), tr)).filter(~F.col(HALO)).drop(BLK, HALO)
-    return wilder(d, "_tr", period, "atr", block_rows).drop("_tr")
-
-
 def bands(middle: Column, spread: Column, width: float) -> tuple[Column, Column]:
     return middle + F.lit(width) * spread, middle - F.lit(width) * spread
 
 
 def rsi(bars: DataFrame, period: int = 14) -> DataFrame:
     """Relative strength index per symbol."""
-    d = number_by_time(indicator_input(bars, ["close"]))
-    return rsi_from_positions(d, period).select("symbol", "ts", "close", "rsi")
+    d = with_indicator_inputs(number_by_time(indicator_input(bars, ["close"])), period, with_range=False)
+    return rsi_from_inputs(d, period).select("symbol", "ts", "close", "rsi")
 
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26) -> DataFrame:
@@ -120,7 +133,8 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26) -> DataFrame:
 def atr(bars: DataFrame, period: int = 14) -> DataFrame:
     """Average true range per symbol."""
     d = number_by_time(indicator_input(bars, ["high", "low", "close"]))
-    return atr_from_positions(d, period).select("symbol", "ts", "atr")
+    d = with_indicator_inputs(d, period, with_range=True)
+    return wilder(d, "_tr", period, "atr").select("symbol", "ts", "atr")
 
 
 def bollinger_bands(
@@ -226,21 +240,20 @@ def gold_features(
         "symbol", "ts", "high", "low", "close", "daily_return"
     )
     numbered = with_positions(rows, KEYS, ["ts"], time_bucket("ts", bucket_seconds))
-    blocked = with_blocks(numbered, back=50, ahead=1, block_rows=block_rows)
     middle = full_mean("close", KEYS, 20)
     upper, lower = bands(middle, full_stddev("close", KEYS, 20, sample=False), 2.0)
-    d = blocked.select(
-        "*",
+    extra = [
         middle.alias("sma_20"),
         full_mean("close", KEYS, 50).alias("sma_50"),
         upper.alias("bollinger_upper"),
         lower.alias("bollinger_lower"),
         full_stddev("daily_return", KEYS, 10).alias("volatility"),
         F.lead("close", 1).over(block_window(KEYS)).alias("target"),
-    ).filter(~F.col(HALO)).drop(BLK, HALO)
-    d = rsi_from_positions(d, 14, block_rows)
+    ]
+    d = with_indicator_inputs(numbered, 14, True, extra, back=50, ahead=1, block_rows=block_rows)
+    d = rsi_from_inputs(d, 14)
     d = macd_from_positions(d)
-    d = atr_from_positions(d, 14, block_rows)
+    d = wilder(d, "_tr", 14, "atr")
     return d.withColumn("feature_version", F.lit(feature_version)).withColumn(
         "generated_at", generated_at if generated_at is not None else F.current_timestamp()
     ).select(*GOLD_COLUMNS)

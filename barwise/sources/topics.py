@@ -42,9 +42,14 @@ FEATURE_MESSAGE_KEYS = [
 ]
 
 
+def has_non_finite_text(payload: Column) -> Column:
+    """A cheap pre-check: only payloads holding these words can carry bare NaN or Infinity."""
+    return payload.contains("Infinity") | payload.contains("NaN")
+
+
 def strict_payload(payload: Column) -> Column:
     """The payload with bare NaN and Infinity values replaced by 0 so strict JSON accepts it."""
-    return F.regexp_replace(payload, BARE_NON_FINITE, "0")
+    return F.when(has_non_finite_text(payload), F.regexp_replace(payload, BARE_NON_FINITE, "0")).otherwise(payload)
 
 
 class Message:
@@ -90,8 +95,11 @@ class Message:
 
     def number(self, key: str) -> Column:
         """The value as a double when it is a JSON number (bare NaN and Infinity included), else null."""
-        bare = F.regexp_extract(self.payload, rf'"{key}"\s*:\s*(-?Infinity|NaN)\s*[,}}]', 1)
-        return F.when(bare != "", bare.try_cast("double")).when(
+        bare = F.when(
+            has_non_finite_text(self.payload),
+            F.regexp_extract(self.payload, rf'"{key}"\s*:\s*(-?Infinity|NaN)\s*[,}}]', 1),
+        )
+        return F.when(F.coalesce(bare != "", F.lit(False)), bare.try_cast("double")).when(
             self.is_number(key), F.try_variant_get(self.variant, f"$.{key}", "double")
         )
 
