@@ -234,40 +234,40 @@ def calendar_means(
     )
     # Sums over [t - d, t] as differences of running sums: both frames only grow, so Spark
     # evaluates them in one pass instead of re-aggregating each sliding frame. Only finite
-    # values are summed; NaN and infinite values are counted so the mean keeps IEEE semantics.
+    # values are summed; NaN, +inf and -inf are counted in 21-bit fields of one packed long
+    # (exact while a time block holds fewer than 2^21 rows), so the mean keeps IEEE semantics.
     base = Window.partitionBy(*keys, "_tblk").orderBy("_us")
-    upto = base.rangeBetween(Window.unboundedPreceding, 0)
     v = F.col(col)
     inf = F.lit(float("inf"))
-    parts = {
-        "s": F.when(is_finite(v), v),
-        "c": F.when(v.isNotNull(), F.lit(1)),
-        "nan": F.when(F.isnan(v), F.lit(1)),
-        "pinf": F.when(v == inf, F.lit(1)),
-        "ninf": F.when(v == -inf, F.lit(1)),
-    }
-    frames = {"": upto}
+    field = 1 << 21
+    code = (
+        F.when(F.isnan(v), F.lit(1)).when(v == inf, F.lit(field)).when(v == -inf, F.lit(field * field))
+        .otherwise(F.lit(0)).cast("long")
+    )
+    d = d.withColumn("_fv", F.when(is_finite(v), v)).withColumn("_fk", code)
+    frames = {"": base.rangeBetween(Window.unboundedPreceding, 0)}
     for d_ in days:
         frames[str(d_)] = base.rangeBetween(Window.unboundedPreceding, -d_ * 86400 * 1_000_000 - 1)
-    cols, extra = [], []
+    cols, extra = [], ["_fv", "_fk"]
     for tag, frame in frames.items():
-        for k, expr in parts.items():
-            cols.append(F.coalesce(F.sum(expr).over(frame), F.lit(0)).alias(f"_{k}{tag}"))
-            extra.append(f"_{k}{tag}")
+        cols += [
+            F.coalesce(F.sum("_fv").over(frame), F.lit(0.0)).alias(f"_s{tag}"),
+            F.count(v).over(frame).alias(f"_c{tag}"),
+            F.coalesce(F.sum("_fk").over(frame), F.lit(0)).alias(f"_k{tag}"),
+        ]
+        extra += [f"_s{tag}", f"_c{tag}", f"_k{tag}"]
     d = d.select("*", *cols)
     for d_, name in zip(days, names):
-        def inside(k: str) -> Column:
-            return F.col(f"_{k}") - F.col(f"_{k}{d_}")
-
-        n = inside("c")
-        mean = inside("s") / n
+        n = F.col("_c") - F.col(f"_c{d_}")
+        k = F.col("_k") - F.col(f"_k{d_}")
+        nan_n, pinf_n, ninf_n = k % field, F.floor(k / field) % field, F.floor(k / (field * field))
         d = d.withColumn(
             name,
             F.when(n == 0, F.lit(None).cast("double"))
-            .when((inside("nan") > 0) | ((inside("pinf") > 0) & (inside("ninf") > 0)), F.lit(float("nan")))
-            .when(inside("pinf") > 0, inf)
-            .when(inside("ninf") > 0, -inf)
-            .otherwise(mean),
+            .when((nan_n > 0) | ((pinf_n > 0) & (ninf_n > 0)), F.lit(float("nan")))
+            .when(pinf_n > 0, inf)
+            .when(ninf_n > 0, -inf)
+            .otherwise((F.col("_s") - F.col(f"_s{d_}")) / n),
         )
     return d.filter(~F.col("_thalo")).drop("_tblk", "_thalo", "_us", *extra)
 
