@@ -13,6 +13,7 @@ import uuid
 
 from barwise.session import run_dir
 from barwise.sources import catalog
+from barwise.queries.features import FEATURES_DIRECTION_SQL
 from barwise.sources.tables import read_table
 
 # A fixed clock for stamped tables, so reruns give the same rows.
@@ -301,3 +302,38 @@ r AS (
 )
 SELECT g.symbol, g.ts, r.a AS atr FROM g LEFT JOIN r USING (symbol, pos)
 """
+
+# DuckDB SQL stating the silver rows (before they are written to the silver table).
+SILVER_BARS_SQL = """
+WITH l AS (
+  SELECT * FROM bars QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY seq DESC) = 1
+),
+q AS (
+  SELECT *,
+    (CASE WHEN coalesce(NOT (isnan(open) OR isnan(high) OR isnan(low) OR isnan(close)) AND volume IS NOT NULL, false)
+          THEN 1 ELSE 0 END
+     + CASE WHEN coalesce(NOT isnan(open) AND NOT isinf(open) AND open > 0 AND NOT isnan(high) AND NOT isinf(high)
+          AND high > 0 AND NOT isnan(low) AND NOT isinf(low) AND low > 0 AND NOT isnan(close) AND NOT isinf(close)
+          AND close > 0 AND volume >= 0, false) THEN 1 ELSE 0 END
+     + CASE WHEN coalesce(NOT (isnan(open) OR isnan(high) OR isnan(low) OR isnan(close)) AND high >= open
+          AND high >= close AND high >= low AND low <= open AND low <= close, false) THEN 1 ELSE 0 END
+    ) / 3.0 AS quality_score
+  FROM l
+)
+SELECT symbol, ts, open, high, low, close, volume,
+  close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS daily_return,
+  (ingested_at AT TIME ZONE 'UTC')::DATE AS ingestion_date, quality_score,
+  TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+FROM q
+"""
+
+# DuckDB SQL stating the label quality report over the direction features.
+LABEL_QUALITY_REPORT_SQL = "WITH d AS (" + FEATURES_DIRECTION_SQL + """)
+SELECT symbol, count(*)::BIGINT AS total, count(*) FILTER (WHERE direction = 1)::BIGINT AS up,
+  count(*) FILTER (WHERE direction = 0)::BIGINT AS down,
+  round(100.0 * count(*) FILTER (WHERE direction = 1) / count(*), 2) AS pct_up,
+  round(avg(close), 2) AS avg_close, round(stddev_pop(volatility_20), 4) AS volatility_mean,
+  round(avg(volume), 0) AS avg_volume, (min(ts) AT TIME ZONE 'UTC')::DATE AS first_date,
+  (max(ts) AT TIME ZONE 'UTC')::DATE AS last_date
+FROM d GROUP BY symbol
+"""

@@ -26,6 +26,8 @@ CASES = {
 
 
 CASES.update({
+    "silver_rows": (mq.silver_rows, mq.SILVER_BARS_SQL, ["symbol", "ts"]),
+    "label_quality_report": (mq.label_quality_report, mq.LABEL_QUALITY_REPORT_SQL, ["symbol"]),
     "features_direction": (fq.features_direction, fq.FEATURES_DIRECTION_SQL, ["symbol", "ts"]),
     "demo_features": (fq.demo_features, fq.DEMO_FEATURES_SQL, ["seq"]),
     "sql_parameterized": (st.sql_parameterized, st.SQL_PARAMETERIZED_SQL, ["seq"]),
