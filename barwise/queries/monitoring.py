@@ -395,3 +395,36 @@ SELECT l.pred_id, l.symbol, l.ts, g.ts AS feature_ts, g.ma_10, g.ma_50, g.sma_20
 FROM (SELECT * FROM inference_log WHERE ts IS NOT NULL) l
 ASOF LEFT JOIN g ON l.symbol = g.symbol AND l.ts >= g.ts
 """)
+
+# DuckDB SQL stating the logged direction metrics; the AUC enumerates positive-negative pairs.
+LOGGED_DIRECTION_METRICS_SQL = """
+WITH b AS (
+  SELECT symbol, ts AS bar_ts, arg_max(close, seq) AS c FROM bars WHERE close IS NOT NULL GROUP BY 1, 2
+), l AS (
+  SELECT l.*, (SELECT min(b.bar_ts) FROM b WHERE b.symbol = l.symbol AND b.bar_ts > l.ts) AS next_ts
+  FROM inference_log l WHERE l.ts IS NOT NULL AND starts_with(l.model_name, 'stock_direction')
+), r AS (
+  SELECT l.model_name, l.model_version, l.prediction,
+    CASE WHEN n.c > cur.c THEN 1 ELSE 0 END AS label, CASE WHEN l.prediction >= 0.5 THEN 1 ELSE 0 END AS predicted
+  FROM l JOIN b n ON n.symbol = l.symbol AND n.bar_ts = l.next_ts
+  JOIN b cur ON cur.symbol = l.symbol AND cur.bar_ts = l.ts
+), m AS (
+  SELECT model_name, model_version,
+    count(*) FILTER (WHERE label = 1 AND predicted = 1)::BIGINT AS tp,
+    count(*) FILTER (WHERE label = 0 AND predicted = 1)::BIGINT AS fp,
+    count(*) FILTER (WHERE label = 0 AND predicted = 0)::BIGINT AS tn,
+    count(*) FILTER (WHERE label = 1 AND predicted = 0)::BIGINT AS fn
+  FROM r GROUP BY 1, 2
+), a AS (
+  SELECT p.model_name, p.model_version,
+    avg(CASE WHEN p.prediction > q.prediction THEN 1.0 WHEN p.prediction = q.prediction THEN 0.5 ELSE 0.0 END) AS roc_auc
+  FROM r p JOIN r q ON p.model_name = q.model_name AND p.model_version = q.model_version
+    AND p.label = 1 AND q.label = 0
+  GROUP BY 1, 2
+), s AS (
+  SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall FROM m
+)
+SELECT s.model_name, s.model_version, tp, fp, tn, fn, (tp + tn) / (tp + fp + tn + fn) AS accuracy, precision,
+  recall, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1_score, a.roc_auc
+FROM s LEFT JOIN a USING (model_name, model_version)
+"""

@@ -26,6 +26,8 @@ CASES = {
 
 
 CASES.update({
+    "logged_direction_metrics": (
+        mon.logged_direction_metrics, mon.LOGGED_DIRECTION_METRICS_SQL, ["model_name", "model_version"]),
     "silver_rows": (mq.silver_rows, mq.SILVER_BARS_SQL, ["symbol", "ts"]),
     "label_quality_report": (mq.label_quality_report, mq.LABEL_QUALITY_REPORT_SQL, ["symbol"]),
     "features_direction": (fq.features_direction, fq.FEATURES_DIRECTION_SQL, ["symbol", "ts"]),
