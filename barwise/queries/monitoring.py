@@ -428,3 +428,20 @@ SELECT s.model_name, s.model_version, tp, fp, tn, fn, (tp + tn) / (tp + fp + tn
   recall, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1_score, a.roc_auc
 FROM s LEFT JOIN a USING (model_name, model_version)
 """
+
+# DuckDB SQL stating the fitted drift baselines over the training split of the regression features.
+DRIFT_BASELINE_FIT_SQL = "WITH f AS (" + REGRESSION_FEATURES_SQL + """),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, seq) - 1 AS pos,
+    count(*) OVER (PARTITION BY symbol) AS rows_in_symbol
+  FROM f
+), t AS (SELECT * FROM n WHERE pos < floor(0.8 * rows_in_symbol))
+SELECT NULL::VARCHAR AS symbol, 'price' AS metric, count(*) FILTER (WHERE isfinite(close))::BIGINT AS n,
+  avg(close) FILTER (WHERE isfinite(close)) AS mean, stddev_pop(close) FILTER (WHERE isfinite(close)) AS std FROM t
+UNION ALL
+SELECT NULL, 'return', count(*) FILTER (WHERE isfinite(ret)), avg(ret) FILTER (WHERE isfinite(ret)),
+  stddev_pop(ret) FILTER (WHERE isfinite(ret)) FROM t
+UNION ALL
+SELECT NULL, 'volatility', count(*) FILTER (WHERE isfinite(volatility)), avg(volatility) FILTER (WHERE isfinite(volatility)),
+  stddev_pop(volatility) FILTER (WHERE isfinite(volatility)) FROM t
+"""
