@@ -445,3 +445,18 @@ UNION ALL
 SELECT NULL, 'volatility', count(*) FILTER (WHERE isfinite(volatility)), avg(volatility) FILTER (WHERE isfinite(volatility)),
   stddev_pop(volatility) FILTER (WHERE isfinite(volatility)) FROM t
 """
+
+# DuckDB SQL stating the rolling-shift flags over the regression features.
+DRIFT_ROLLING_SHIFT_SQL = "WITH f AS (" + REGRESSION_FEATURES_SQL + """),
+l AS (
+  SELECT seq, symbol, ts, 'price' AS metric, close AS value FROM f
+  UNION ALL SELECT seq, symbol, ts, 'return', ret FROM f
+  UNION ALL SELECT seq, symbol, ts, 'volatility', volatility FROM f
+),
+r AS (
+  SELECT *, avg(value) OVER (PARTITION BY symbol, metric ORDER BY ts, seq ROWS 99 PRECEDING) AS rolling_mean FROM l
+),
+b AS (SELECT * FROM (VALUES ('price', 150.0, 15.0), ('return', 0.0, 0.02), ('volatility', 0.015, 0.005)) t(metric, m, s))
+SELECT seq, metric, symbol, ts, rolling_mean, abs(rolling_mean - m) / s AS shift
+FROM r JOIN b USING (metric) WHERE abs(rolling_mean - m) / s > 2.0
+"""

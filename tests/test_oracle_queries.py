@@ -26,6 +26,7 @@ CASES = {
 
 
 CASES.update({
+    "drift_rolling_shift": (mon.drift_rolling_shift, mon.DRIFT_ROLLING_SHIFT_SQL, ["seq", "metric"]),
     "drift_baseline_fit": (mon.drift_baseline_fit, mon.DRIFT_BASELINE_FIT_SQL, ["metric"]),
     "logged_direction_metrics": (
         mon.logged_direction_metrics, mon.LOGGED_DIRECTION_METRICS_SQL, ["model_name", "model_version"]),
