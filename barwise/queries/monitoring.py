@@ -460,3 +460,43 @@ b AS (SELECT * FROM (VALUES ('price', 150.0, 15.0), ('return', 0.0, 0.02), ('vol
 SELECT seq, metric, symbol, ts, rolling_mean, abs(rolling_mean - m) / s AS shift
 FROM r JOIN b USING (metric) WHERE abs(rolling_mean - m) / s > 2.0
 """
+
+# DuckDB SQL stating the promotion decisions (champion against newest numeric version).
+PROMOTION_GATE_SQL = """
+WITH b AS (
+  SELECT symbol, ts AS bar_ts, arg_max(close, seq) AS c FROM bars WHERE close IS NOT NULL GROUP BY 1, 2
+), v AS (
+  SELECT name AS model_name,
+    arg_max(version, CASE WHEN alias = 'champion' AND regexp_full_match(version, '[0-9]+') THEN version::BIGINT END)
+      AS production_version,
+    arg_max(version, CASE WHEN regexp_full_match(version, '[0-9]+') THEN version::BIGINT END) AS candidate_version
+  FROM model_versions GROUP BY name
+), m AS (SELECT * FROM v WHERE model_name IN (SELECT model_name FROM inference_log)),
+p AS (
+  SELECT model_name, model_version, symbol, ts, arg_max(prediction, pred_id) AS prediction
+  FROM inference_log WHERE ts IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT p.*, b.c AS realised FROM p
+  JOIN b ON b.symbol = p.symbol
+   AND b.bar_ts = (SELECT min(x.bar_ts) FROM b x WHERE x.symbol = p.symbol AND x.bar_ts > p.ts)
+), c AS (
+  SELECT m.model_name, pp.realised, pp.prediction AS p_prod, cc.prediction AS p_cand
+  FROM m JOIN r pp ON pp.model_name = m.model_name AND pp.model_version = m.production_version
+  JOIN r cc ON cc.model_name = m.model_name AND cc.model_version = m.candidate_version
+   AND cc.symbol = pp.symbol AND cc.ts = pp.ts
+), s AS (
+  SELECT model_name, count(*) AS n, avg(realised) AS ybar, min(realised) AS lo, max(realised) AS hi,
+    sum((realised - p_prod) ^ 2) AS sp, sum((realised - p_cand) ^ 2) AS sc
+  FROM c GROUP BY 1
+), t AS (SELECT c.model_name, sum((realised - ybar) ^ 2) AS sst FROM c JOIN s USING (model_name) GROUP BY 1),
+g AS (
+  SELECT s.model_name, n,
+    CASE WHEN lo = hi THEN CASE WHEN sp = 0 THEN 1.0 ELSE 0.0 END ELSE 1 - sp / sst END AS production_r2,
+    CASE WHEN lo = hi THEN CASE WHEN sc = 0 THEN 1.0 ELSE 0.0 END ELSE 1 - sc / sst END AS candidate_r2
+  FROM s JOIN t USING (model_name)
+)
+SELECT m.model_name, production_version, candidate_version, coalesce(n, 0)::BIGINT AS n, production_r2, candidate_r2,
+  coalesce(candidate_r2 > production_r2 + 0.01, false)
+    AND NOT coalesce(production_version = candidate_version, false) AS promote
+FROM m LEFT JOIN g USING (model_name)
+"""

@@ -26,6 +26,7 @@ CASES = {
 
 
 CASES.update({
+    "promotion_gate": (mon.promotion_gate, mon.PROMOTION_GATE_SQL, ["model_name"]),
     "drift_rolling_shift": (mon.drift_rolling_shift, mon.DRIFT_ROLLING_SHIFT_SQL, ["seq", "metric"]),
     "drift_baseline_fit": (mon.drift_baseline_fit, mon.DRIFT_BASELINE_FIT_SQL, ["metric"]),
     "logged_direction_metrics": (
