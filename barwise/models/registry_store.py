@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +66,12 @@ class Registry:
         return f"{self.root}/models/{name}/{version}"
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        """The table at `path`, empty if nothing was written yet; any other read error is raised."""
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def runs(self) -> DataFrame:

@@ -263,13 +263,17 @@ def promotion_gate(
     Each decision is appended to the registry as a new version record: stage
     Production and alias champion when promoted, else the version as it was.
     """
+    versions = read_table(spark, base, "model_versions")
     decisions = materialize(_promotion_decisions(spark, base, margin), f"{run_dir(spark, 'promotion')}/decisions")
     registry = Registry(spark, registry_root or run_dir(spark, "registry"))
-    promoted = decisions.select(
+    held = versions.groupBy(F.col("name").alias("model_name"), F.col("version").alias("candidate_version")).agg(
+        F.max_by(F.struct("stage", "alias"), F.struct("last_updated_timestamp", "stage")).alias("held")
+    )
+    promoted = decisions.join(held, ["model_name", "candidate_version"], "left").select(
         F.col("model_name").alias("name"),
         F.col("candidate_version").alias("version"),
-        F.when(F.col("promote"), F.lit("Production")).otherwise(F.lit("None")).alias("stage"),
-        F.when(F.col("promote"), F.lit("champion")).alias("alias"),
+        F.when(F.col("promote"), F.lit("Production")).otherwise(F.coalesce("held.stage", F.lit("None"))).alias("stage"),
+        F.when(F.col("promote"), F.lit("champion")).otherwise(F.col("held.alias")).alias("alias"),
         F.lit(registry.user).alias("creator_user_id"),
         F.lit(now_ms()).cast("long").alias("last_updated_timestamp"),
         F.lit(None).cast("string").alias("run_id"),

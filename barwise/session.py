@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     named = sc.getConf().get("spark.checkpoint.dir", None)
     if not named:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         named = tempfile.mkdtemp(prefix="barwise-")
     sc.setCheckpointDir(named)
     return (sc.getCheckpointDir() or named).rstrip("/")
