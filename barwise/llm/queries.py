@@ -65,8 +65,7 @@ def vocabulary(spark: SparkSession, path: str | None = None) -> dict[bytes, int]
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id, n_tokens and digests of the token ids and of the decoded bytes of every row of `docs`."""
-    encoded = docs.select("doc_id", tokens.token_ids(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", tokens.token_bytes(F.col("ids"), ranks).alias("bytes"))
+    decoded = docs.select("doc_id", tokens.coded(F.col("text"), ranks).alias("coded")).select("doc_id", "coded.ids", "coded.bytes")
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
 
 

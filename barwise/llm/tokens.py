@@ -68,7 +68,7 @@ def serialise_model(ranks: dict[bytes, int]) -> bytes:
 class Encoder:
     """Ids of texts, as bytes of little-endian unsigned 32-bit integers."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 150_000):
         self._ranks = ranks
         self._split = regex.compile(pattern).findall
         self._model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(ranks))
@@ -135,3 +135,17 @@ def token_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
             yield pd.Series([decoder.decode(ids) for ids in some], dtype=object)
 
     return decoded(ids)
+
+
+def coded(text: Column, ranks: dict[bytes, int]) -> Column:
+    """A struct of the ids of `token_ids` and, as bytes, what they decode to, from one worker process for both."""
+
+    @F.pandas_udf("ids binary, bytes binary")
+    def both(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = Encoder(ranks), Decoder(ranks)
+        for texts in parts:
+            some = texts.tolist()
+            ids = [x for i in range(0, len(some), 100) for x in encoder.encode(some[i : i + 100])]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "bytes": pd.Series(map(decoder.decode, ids), dtype=object)})
+
+    return both(text)

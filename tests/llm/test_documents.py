@@ -205,3 +205,9 @@ def test_mixing_odd_rows(spark):
 
 def test_vocabulary_comes_from_its_folder():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
+
+
+def test_ids_decode_to_their_text(spark):
+    ranks = queries.vocabulary(spark)
+    rows = spark.createDataFrame([(1, "né 世界  x"), (2, None), (3, "")], DOCS).select("text", tokens.token_ids(F.col("text"), ranks).alias("ids"))
+    assert [bytes(r[1]).decode() for r in rows.select("text", tokens.token_bytes(F.col("ids"), ranks)).collect()] == ["né 世界  x", "", ""]
