@@ -163,7 +163,8 @@ def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
                     raise ValueError(f"{path} has {n} records, not {expected}")
                 yield _frame(held, columns)
 
-    return archives.select("path", "n_records").repartition("path").mapInPandas(records, schema)
+    # By number, since the few bytes of this table would else be merged into one task.
+    return archives.select("path", "n_records").repartition(max(archives.count(), 1)).mapInPandas(records, schema)
 
 
 def _frame(rows: list[list], columns: list[str]) -> pd.DataFrame:
