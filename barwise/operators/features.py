@@ -29,12 +29,15 @@ from barwise.operators.sequence import (
     DEFAULT_BLOCK_ROWS,
     DEFAULT_BUCKET_SECONDS,
     HALO,
+    INFINITE,
     POS,
+    Smoothing,
     block_window,
     ema,
     full_mean,
     full_stddev,
     last_rows,
+    smooth,
     time_bucket,
     with_blocks,
     with_positions,
@@ -73,7 +76,7 @@ def regression_features(
     clean = bars.select(*BAR_OUT).filter(~is_missing(F.col("close")) & F.col("volume").isNotNull())
     clean = clean.filter(~F.isnan(F.col("volume")))
     numbered = with_positions(
-        clean, KEYS, ["ts", "seq"], time_bucket("ts", bucket_seconds), dedupe=["seq"]
+        clean, KEYS, ["ts", "seq"], time_bucket("ts", bucket_seconds), dedupe=["seq"], infinite="close"
     )
     out = regression_from_positions(numbered, include_target, block_rows, ema_span)
     cols = BAR_OUT + REGRESSION_FEATURES + (["target"] if include_target else [])
@@ -90,7 +93,7 @@ def regression_from_positions(
     ema_span: int = 20,
     keys: Sequence[str] = KEYS,
 ) -> DataFrame:
-    """The regression features over rows that already carry ``_pos`` per key."""
+    """The regression features over rows that carry ``_pos`` and ``_infinite`` of close per key."""
     keys = list(keys)
     blocked = with_blocks(numbered, back=50, ahead=1 if include_target else 0, block_rows=block_rows)
     w = block_window(keys)
@@ -107,8 +110,8 @@ def regression_from_positions(
         *([F.lead("close", 1).over(w).alias("target")] if include_target else []),
     )
     stage2 = stage1.withColumn("volatility", full_stddev("ret", keys, 10)).filter(~F.col(HALO))
-    with_ema = ema(stage2, keys, "close", 2.0 / (ema_span + 1), "ema_20")
-    return with_ema.drop(BLK, HALO)
+    with_ema = ema(stage2, keys, "close", 2.0 / (ema_span + 1), "ema_20", infinite=INFINITE)
+    return with_ema.drop(BLK, HALO, INFINITE)
 
 
 def demo_features(
@@ -126,7 +129,7 @@ def demo_features(
         ~is_missing(F.col("close"))
     )
     numbered = with_positions(
-        clean, KEYS, ["ts", "seq"], time_bucket("ts", bucket_seconds), dedupe=["seq"]
+        clean, KEYS, ["ts", "seq"], time_bucket("ts", bucket_seconds), dedupe=["seq"], infinite="close"
     )
     keys = list(KEYS)
     blocked = with_blocks(numbered, back=20, block_rows=block_rows)
@@ -145,8 +148,7 @@ def demo_features(
     first = F.col(POS) == 0
     feats = feats.withColumn("_x", F.when(first, alpha * F.col("close")).otherwise(F.col("close")))
     feats = feats.withColumn("_one", F.when(first, F.lit(alpha)).otherwise(F.lit(1.0)))
-    feats = ema(feats, keys, "_x", alpha, "_num")
-    feats = ema(feats, keys, "_one", alpha, "_den")
+    feats = smooth(feats, keys, [Smoothing("_num", "_x", alpha, infinite=INFINITE), Smoothing("_den", "_one", alpha)])
     return feats.select(
         "symbol",
         "ts",

@@ -20,11 +20,12 @@ from barwise.operators.sequence import (
     DEFAULT_BUCKET_SECONDS,
     HALO,
     POS,
+    Smoothing,
     block_window,
-    ema,
     full_mean,
     full_stddev,
     last_rows,
+    smooth,
     time_bucket,
     with_blocks,
     with_positions,
@@ -71,16 +72,20 @@ def wilder_seeds(names: Sequence[str], period: int) -> list[Column]:
     return [F.avg(n).over(last_rows(KEYS, period)).alias(f"{n}_seed") for n in names]
 
 
-def wilder(df: DataFrame, x: str, period: int, out: str) -> DataFrame:
-    """Wilder smoothing of ``x`` (defined from position 1 on), seeded by ``{x}_seed``.
+def wilder(x: str, period: int, out: str) -> Smoothing:
+    """Wilder smoothing of the seeded column ``x`` (see ``with_seeds``).
 
-    On position ``period`` the value is the seed (the mean of ``x`` at positions
-    1 to ``period``); after that avg = prev + (x - prev) / period. Earlier rows
-    get null. ``df`` must carry ``_pos``.
+    On position ``period`` the value is the seed (the mean of positions 1 to
+    ``period``); after that avg = prev + (x - prev) / period. Earlier rows get null.
     """
-    y = F.when(F.col(POS) == period, F.col(f"{x}_seed")).when(F.col(POS) > period, F.col(x))
-    seeded = df.withColumn("_y", y).withColumn("_wpos", F.col(POS) - period)
-    return ema(seeded, KEYS, "_y", 1.0 / period, out, pos="_wpos").drop("_y", "_wpos")
+    return Smoothing(out, x, 1.0 / period, first=period)
+
+
+def with_seeds(df: DataFrame, names: Sequence[str], period: int) -> DataFrame:
+    """Put the seed in place of each named column on position ``period``."""
+    for n in names:
+        df = df.withColumn(n, F.when(F.col(POS) == period, F.col(f"{n}_seed")).otherwise(F.col(n))).drop(f"{n}_seed")
+    return df
 
 
 def rsi_value(avg_gain: Column, avg_loss: Column) -> Column:
@@ -98,20 +103,23 @@ def with_indicator_inputs(
     stage1 = blocked.select("*", *wilder_inputs(blocked, period, with_range), *extra)
     names = ["_gain", "_loss"] + (["_tr"] if with_range else [])
     stage2 = stage1.select("*", *wilder_seeds(names, period))
-    return stage2.filter(~F.col(HALO)).drop(BLK, HALO)
+    return with_seeds(stage2.filter(~F.col(HALO)).drop(BLK, HALO), names, period)
+
+
+def rsi_averages(period: int = 14) -> list[Smoothing]:
+    return [wilder("_gain", period, "_avg_gain"), wilder("_loss", period, "_avg_loss")]
+
+
+def macd_averages(fast: int = 12, slow: int = 26) -> list[Smoothing]:
+    return [Smoothing("_ema_fast", "close", 2.0 / (fast + 1)), Smoothing("_ema_slow", "close", 2.0 / (slow + 1))]
 
 
-def rsi_from_inputs(df: DataFrame, period: int = 14) -> DataFrame:
-    d = wilder(df, "_gain", period, "_avg_gain")
-    d = wilder(d, "_loss", period, "_avg_loss")
-    return d.withColumn("rsi", rsi_value(F.col("_avg_gain"), F.col("_avg_loss"))).drop("_avg_gain", "_avg_loss")
+def rsi_column() -> Column:
+    return rsi_value(F.col("_avg_gain"), F.col("_avg_loss")).alias("rsi")
 
 
-def macd_from_positions(df: DataFrame, fast: int = 12, slow: int = 26) -> DataFrame:
-    """Add ``macd`` = EMA(fast) - EMA(slow) of close to rows carrying ``_pos``."""
-    d = ema(df, KEYS, "close", 2.0 / (fast + 1), "_ema_fast")
-    d = ema(d, KEYS, "close", 2.0 / (slow + 1), "_ema_slow")
-    return d.withColumn("macd", F.col("_ema_fast") - F.col("_ema_slow")).drop("_ema_fast", "_ema_slow")
+def macd_column() -> Column:
+    return (F.col("_ema_fast") - F.col("_ema_slow")).alias("macd")
 
 
 def bands(middle: Column, spread: Column, width: float) -> tuple[Column, Column]:
@@ -121,20 +129,20 @@ def bands(middle: Column, spread: Column, width: float) -> tuple[Column, Column]
 def rsi(bars: DataFrame, period: int = 14) -> DataFrame:
     """Relative strength index per symbol."""
     d = with_indicator_inputs(number_by_time(indicator_input(bars, ["close"])), period, with_range=False)
-    return rsi_from_inputs(d, period).select("symbol", "ts", "close", "rsi")
+    return smooth(d, KEYS, rsi_averages(period)).select("symbol", "ts", "close", rsi_column())
 
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26) -> DataFrame:
     """MACD line per symbol, 0 on the first row."""
     d = number_by_time(indicator_input(bars, ["close"]))
-    return macd_from_positions(d, fast, slow).select("symbol", "ts", "close", "macd")
+    return smooth(d, KEYS, macd_averages(fast, slow)).select("symbol", "ts", "close", macd_column())
 
 
 def atr(bars: DataFrame, period: int = 14) -> DataFrame:
     """Average true range per symbol."""
     d = number_by_time(indicator_input(bars, ["high", "low", "close"]))
     d = with_indicator_inputs(d, period, with_range=True)
-    return wilder(d, "_tr", period, "atr").select("symbol", "ts", "atr")
+    return smooth(d, KEYS, [wilder("_tr", period, "atr")]).select("symbol", "ts", "atr")
 
 
 def bollinger_bands(
@@ -251,9 +259,7 @@ def gold_features(
         F.lead("close", 1).over(block_window(KEYS)).alias("target"),
     ]
     d = with_indicator_inputs(numbered, 14, True, extra, back=50, ahead=1, block_rows=block_rows)
-    d = rsi_from_inputs(d, 14)
-    d = macd_from_positions(d)
-    d = wilder(d, "_tr", 14, "atr")
-    return d.withColumn("feature_version", F.lit(feature_version)).withColumn(
+    d = smooth(d, KEYS, [*rsi_averages(), *macd_averages(), wilder("_tr", 14, "atr")])
+    return d.select("*", rsi_column(), macd_column()).withColumn("feature_version", F.lit(feature_version)).withColumn(
         "generated_at", generated_at if generated_at is not None else F.current_timestamp()
     ).select(*GOLD_COLUMNS)

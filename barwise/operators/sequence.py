@@ -16,23 +16,26 @@ key's sequence into bounded pieces:
    first ``ahead`` rows into the previous one) as halo rows. Any window that
    looks at most ``back`` rows behind and ``ahead`` rows ahead is then exact
    inside a block; halo rows are dropped afterwards.
-3. ``ema`` computes e1 = x1, et = (1 - a)·et-1 + a·xt over the whole history as
-   a running sum inside chunks of rows, joined with the last value of the
-   previous chunk. Chunks are long enough that (1 - a)^chunk is below 1e-17, so
-   carrying only one chunk back is exact in double precision.
+3. ``smooth`` computes e1 = x1, et = (1 - a)·et-1 + a·xt over the whole history
+   as running sums inside chunks of rows. The end of each chunk is handed to the
+   chunks after it for as long as its weight is above zero in double precision.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwise.functions.columns import is_finite
+
 POS = "_pos"
 BLK = "_blk"
 HALO = "_halo"
+INFINITE = "_infinite"
 
 DEFAULT_BLOCK_ROWS = 1 << 16
 DEFAULT_BUCKET_SECONDS = 30 * 86400
@@ -54,35 +57,35 @@ def with_positions(
     order: Sequence[str],
     bucket: Column,
     dedupe: Sequence[str] | None = None,
+    infinite: str | None = None,
 ) -> DataFrame:
     """Add ``_pos``: the 0-based rank of each row within its key in ``order``.
 
     ``bucket`` must not decrease along ``order`` within a key. With ``dedupe``,
-    rows equal on those columns (plus key and bucket) are kept once.
+    rows equal on those columns (plus key and bucket) are kept once. ``infinite``
+    names a column without nulls; ``_infinite`` is then the sum of its infinities
+    up to each row, or null before the first: what a recursive average keeps.
     """
     keys = list(keys)
     tb = "_tb"
     sliced = df.withColumn(tb, bucket).repartition(*keys, tb)
     if dedupe:
         sliced = sliced.dropDuplicates([*keys, tb, *dedupe])
-    numbered = sliced.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys, tb).orderBy(*order))
-    )
-    counts = numbered.groupBy(*keys, tb).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(*keys).orderBy(tb).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    return (
-        numbered.join(offsets, [*keys, tb])
-        .withColumn(POS, (F.col("_off") + F.col("_rn") - 1).cast("long"))
-        .drop("_off", "_rn", tb)
-    )
+    inside = Window.partitionBy(*keys, tb).orderBy(*order)
+    numbered = sliced.withColumn("_rn", F.row_number().over(inside))
+    sizes = [F.count(F.lit(1)).alias("_n")]
+    if infinite:
+        odd = F.when(~is_finite(F.col(infinite)), F.col(infinite))
+        numbered = numbered.withColumn(INFINITE, F.sum(odd).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+        sizes.append(F.sum(odd).alias("_odd"))
+    earlier = Window.partitionBy(*keys).orderBy(tb).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.groupBy(*keys, tb).agg(*sizes).withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    if infinite:
+        offsets = offsets.withColumn("_odd", F.sum("_odd").over(earlier))
+    out = numbered.join(offsets.drop("_n"), [*keys, tb]).withColumn(POS, (F.col("_off") + F.col("_rn") - 1).cast("long"))
+    if infinite:
+        out = out.withColumn(INFINITE, F.coalesce(F.col(INFINITE) + F.col("_odd"), INFINITE, "_odd")).drop("_odd")
+    return out.drop("_off", "_rn", tb)
 
 
 def with_blocks(
@@ -132,47 +135,65 @@ def full_stddev(col: str, keys: Sequence[str], k: int, sample: bool = True) -> C
     return F.when(F.count(col).over(w) == k, fn(col).over(w))
 
 
-def ema_chunk_rows(alpha: float) -> int:
-    """Rows per chunk: (1 - alpha)^rows <= e^-40 while (1 - alpha)^-rows stays finite."""
-    r = 1.0 - alpha
-    return max(1, int(math.ceil(40.0 / -math.log(r))))
+def ema_chunk_rows(alphas: Sequence[float]) -> int:
+    """Rows per chunk: as many as keep (1 - alpha)^-rows below e^460 for every alpha, at most 65,536."""
+    return max(1, min(1 << 16, int(460.0 / max(-math.log1p(-a) for a in alphas))))
 
 
-def ema(
-    df: DataFrame,
-    keys: Sequence[str],
-    x: str,
-    alpha: float,
-    out: str,
-    pos: str = POS,
-) -> DataFrame:
-    """Recursive EMA of ``x`` over each key's ``pos`` sequence (0-based).
+@dataclass(frozen=True)
+class Smoothing:
+    """One recursive average: column ``x`` from position ``first`` on, written to ``out``.
 
-    e0 = x0 and et = (1 - alpha)·et-1 + alpha·xt. Rows with a negative position
-    take no part and get null; ``x`` must be non-null elsewhere. Each chunk's
-    window also holds the previous chunk's rows, so every running sum starts at
-    least one chunk (weight below e^-40) before the rows it outputs, and starts
-    exactly at position 0 for the first two chunks. No join is needed.
+    ``infinite`` names the running sum of the infinities in ``x`` (see
+    ``with_positions``); without it ``x`` must be finite.
+    """
+
+    out: str
+    x: str
+    alpha: float
+    first: int = 0
+    infinite: str | None = None
+
+
+def smooth(df: DataFrame, keys: Sequence[str], averages: Sequence[Smoothing]) -> DataFrame:
+    """Add recursive averages over each key's whole ``_pos`` sequence.
+
+    e = x at position ``first``, then e = (1 - alpha)·previous + alpha·x; null
+    before. The last row of each chunk is copied into the next chunks, as far as
+    its weight can be told from zero in double precision, and gives them the
+    state they start from. All averages share the two shuffles.
     """
-    if not 0.0 < alpha <= 1.0:
-        raise ValueError("alpha must lie in (0, 1]")
     keys = list(keys)
-    p = F.col(pos)
-    if alpha == 1.0:
-        return df.withColumn(out, F.when(p >= 0, F.col(x).cast("double")))
-    r = 1.0 - alpha
-    c = ema_chunk_rows(alpha)
-    ck = F.floor(p / F.lit(c))
-    targets = F.when(p < 0, F.array(F.lit(-1).cast("long"))).otherwise(F.array(ck, ck + 1))
-    d = df.withColumn("_ek", F.explode(targets))
-    start = F.greatest((F.col("_ek") - 1) * F.lit(c), F.lit(0))
-    j = p - start
-    weight = F.when(j == 0, F.lit(1.0)).otherwise(F.lit(alpha))
-    running = Window.partitionBy(*keys, "_ek").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
-    local = F.pow(F.lit(r), j) * F.sum(F.col(x) * weight * F.pow(F.lit(r), -j)).over(running)
-    own = (p < 0) | (F.col("_ek") == ck)
-    return (
-        d.withColumn(out, F.when(p >= 0, local))
-        .filter(own)
-        .drop("_ek")
-    )
+    c = ema_chunk_rows([a.alpha for a in averages])
+    reach = max(math.ceil(760.0 / (c * -math.log1p(-a.alpha))) for a in averages)
+    p, chunk = F.col(POS), F.floor(F.col(POS) / F.lit(c))
+    inside = p - chunk * c
+    running = Window.partitionBy(*keys, "_ek").orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
+    local = []
+    for a in averages:
+        x = F.when(is_finite(F.col(a.x)), F.col(a.x)).otherwise(0.0) if a.infinite else F.col(a.x)
+        weight = F.when(p < a.first, 0.0).when(p == a.first, 1.0).otherwise(a.alpha)
+        grown = F.sum(x * weight * F.pow(F.lit(1.0 - a.alpha), -inside)).over(running)
+        local.append((F.pow(F.lit(1.0 - a.alpha), inside) * F.coalesce(grown, F.lit(0.0))).alias(a.out))
+    summed = df.withColumn("_ek", chunk).select("*", *local)
+    later = F.when(inside == c - 1, F.sequence(chunk, chunk + reach)).otherwise(F.array(chunk))
+    spread = summed.withColumn("_ek", F.explode(later)).withColumn("_gap", F.col("_ek") - chunk)
+    whole = Window.partitionBy(*keys, "_ek")
+    states = [
+        F.sum(F.when(F.col("_gap") > 0, F.col(a.out) * F.pow(F.lit(1.0 - a.alpha), (F.col("_gap") - 1) * c))).over(whole).alias(f"_from_{i}")
+        for i, a in enumerate(averages)
+    ]
+    out = spread.select("*", *states).filter(F.col("_gap") == 0)
+    for i, a in enumerate(averages):
+        value = F.col(a.out) + F.pow(F.lit(1.0 - a.alpha), inside + 1) * F.coalesce(F.col(f"_from_{i}"), F.lit(0.0))
+        if a.infinite:
+            value = F.coalesce(F.col(a.infinite), value)
+        out = out.withColumn(a.out, F.when(p >= a.first, value))
+    return out.drop("_ek", "_gap", *[f"_from_{i}" for i in range(len(averages))])
+
+
+def ema(df: DataFrame, keys: Sequence[str], x: str, alpha: float, out: str, infinite: str | None = None) -> DataFrame:
+    """The recursive average of one column over each key's whole ``_pos`` sequence."""
+    if not 0.0 < alpha < 1.0:
+        raise ValueError("alpha must lie between 0 and 1")
+    return smooth(df, keys, [Smoothing(out, x, alpha, infinite=infinite)])

@@ -99,6 +99,27 @@ def test_chunked_ema_matches_recursion(spark):
         assert np.allclose(got, want, rtol=1e-12), alpha
 
 
+def test_ema_keeps_an_infinite_close_for_good(spark):
+    rows = [("K", START + dt.timedelta(hours=i), i, 10.0 if i != 100 else float("inf")) for i in range(6000)]
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, seq long, close double")
+    df = df.select("*", *[F.col("close").alias(c) for c in ("open", "high", "low")], F.lit(5).cast("long").alias("volume"))
+    out = feat.regression_features(df, drop_incomplete=False).select("seq", "ema_20").toPandas().set_index("seq").ema_20
+    assert np.allclose(out[:100], 10.0) and np.isinf(out[100:]).all() and len(out) == 6000
+
+
+def test_rsi_of_a_long_flat_run_stays_where_it_was(spark):
+    closes = [100.0 + (3 if i % 2 else 0) + i % 5 for i in range(60)]
+    closes += [closes[-1]] * 7000
+    df = spark.createDataFrame([("K", START + dt.timedelta(hours=i), i, x) for i, x in enumerate(closes)], "symbol string, ts timestamp, seq long, close double")
+    got = ind.rsi(df).orderBy("ts").toPandas().rsi.to_numpy()
+    moves = np.diff(closes)
+    gain, loss = np.maximum(moves, 0)[:14].mean(), np.maximum(-moves, 0)[:14].mean()
+    for i, move in enumerate(moves[13:]):
+        if i:
+            gain, loss = gain + (max(move, 0) - gain) / 14, loss + (max(-move, 0) - loss) / 14
+        assert got[14 + i] == pytest.approx(100 * gain / (gain + loss), rel=1e-9)
+
+
 def test_positions_are_dense_per_key(spark):
     rows = [("S", START + dt.timedelta(days=i // 3), i) for i in range(100)] + [("T", START, 0)]
     df = spark.createDataFrame(rows, "symbol string, ts timestamp, seq long")
