@@ -48,8 +48,10 @@ def fit_rates(placed: DataFrame, targets: list[float], floor: float = 1.0, steps
 
     `targets` are the wanted shares of the domains. Their total is the least
     for which no domain must lose tokens when every document is used `floor`
-    times. A step moves each rate along the gradient in proportion to the
-    document's share of all tokens, so long and short documents of the same
+    times. The squares are weighted by one over the domain's tokens before
+    mixing, so that full steps are stable and rare domains need no more of them
+    than common ones. A step moves each rate along the gradient in proportion to
+    the document's share of all tokens, so long and short documents of the same
     posteriors get the same rate. Fitting ends after `steps` or when every
     domain is within `tolerance` of its target as a share of the total.
     Documents without tokens get a rate like others of their posteriors.
@@ -73,9 +75,9 @@ def fit_rates(placed: DataFrame, targets: list[float], floor: float = 1.0, steps
     natural = expected()
     if natural.sum() > 0:
         wanted = share * (floor * natural / share).max() / natural.sum()
-        reached = natural / natural.sum()
+        reached = before = natural / natural.sum()
         while np.abs(reached - wanted).max() > tolerance * wanted.sum() and len(residuals) < steps:
-            residuals.append(reached - wanted)
+            residuals.append(np.divide(reached - wanted, before, out=np.zeros(domains), where=before > 0))
             reached = expected() / natural.sum()
 
     @F.pandas_udf("double")
