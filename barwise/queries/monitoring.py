@@ -207,36 +207,28 @@ def daily_error_monitor(spark: SparkSession, base: str, as_of: str | None = None
     """
     errors = materialize(prediction_errors(spark, base), f"{run_dir(spark, 'prediction-errors')}/errors")
     recent = _error_window(errors, read_table(spark, base, "inference_log"), as_of)
-    return recent.groupBy("model_name", "model_version", "day").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("prediction_error").alias("mean_error"),
-        F.max("prediction_error").alias("max_error"),
-        F.percentile("prediction_error", 0.95).alias("p95_error"),
-    ).orderBy(F.col("day").desc(), "model_name", "model_version")
-
-
-def error_report_approx(
-    spark: SparkSession, base: str, as_of: str | None = None, exact_below: int = 100
-) -> DataFrame:
-    """The daily error report with an approximate 95th percentile; small groups stay exact."""
-    errors = prediction_errors(spark, base)
-    recent = _error_window(errors, read_table(spark, base, "inference_log"), as_of)
     keys = ["model_name", "model_version", "day"]
-    sizes = recent.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    tagged = recent.join(sizes, keys)
-    small = F.when(F.col("_n") <= exact_below, F.col("prediction_error"))
-    out = tagged.groupBy(*keys).agg(
+    totals = recent.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("prediction_error").alias("mean_error"),
         F.max("prediction_error").alias("max_error"),
-        F.percentile(small, 0.95).alias("_exact"),
-        F.percentile_approx("prediction_error", 0.95, 10000).alias("_approx"),
     )
-    return out.select(
-        *keys, "n", "mean_error", "max_error", F.coalesce("_exact", "_approx").alias("p95_error")
+    p95 = metrics.exact_percentile(recent, keys, "prediction_error", 0.95, "p95_error")
+    matched = [totals[k].eqNullSafe(p95[k]) for k in keys]
+    return totals.join(p95, matched, "left").select(
+        *[totals[k] for k in keys], "n", "mean_error", "max_error", "p95_error"
     ).orderBy(F.col("day").desc(), "model_name", "model_version")
 
 
+def error_report_approx(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    """The daily error report for logs of any size.
+
+    Its 95th percentile may be approximate, but the distributed exact one needs
+    no more memory, so both reports share it.
+    """
+    return daily_error_monitor(spark, base, as_of)
+
+
 def training_set_lookup(spark: SparkSession, base: str, exclude=("feature_version", "generated_at")) -> DataFrame:
     """Direction labels with gold features attached by (symbol, ts)."""
     bars = read_table(spark, base, "bars")

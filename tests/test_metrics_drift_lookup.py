@@ -108,3 +108,17 @@ def test_tenth_message_checks(spark):
     assert [(a.offset, a.metric) for a in alerts] == [(19, "price")]
     summary = drift.drift_summary(checks).first()
     assert summary.drift_events == 1 and list(summary.last_events) == ["t19: Price drift ($180.01)"]
+
+
+def test_exact_percentile_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    groups = {None: [1.0, 4.0, 2.0], "one": [3.5], "ties": [1.0] * 50 + [2.0] * 3, "wide": list(rng.lognormal(0, 4, 900)), "signed": list(rng.normal(size=101))}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("one", None), ("empty", None)]
+    rows += [("odd", 1.0), ("odd", float("inf")), ("odd", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.p for r in metrics.exact_percentile(df, ["g"], "v", 0.95, "p").collect()}
+    assert set(got) == {*groups, "odd"} and math.isnan(got["odd"])
+    for g, values in groups.items():
+        assert got[g] == pytest.approx(np.percentile(values, 95), rel=1e-9)
+    middle = metrics.exact_percentile(df.filter("g = 'odd'"), ["g"], "v", 0.5, "p").first()
+    assert middle.p == math.inf
