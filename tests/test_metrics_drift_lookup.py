@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import drift, lookup, metrics
+from barwise.plans.notebook_chain import table_name
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -122,3 +123,9 @@ def test_exact_percentile_matches_numpy(spark):
         assert got[g] == pytest.approx(np.percentile(values, 95), rel=1e-9)
     middle = metrics.exact_percentile(df.filter("g = 'odd'"), ["g"], "v", 0.5, "p").first()
     assert middle.p == math.inf
+
+
+def test_symbols_have_tables_of_their_own():
+    symbols = ["BRK.B", "BRK-B", "BRK_B", "BRKB", "brkb", "BRK_2E_B"]
+    assert len({table_name(s) for s in symbols}) == len(symbols)
+    assert table_name("BRK.B") == "bronze_brk_2e_b"
