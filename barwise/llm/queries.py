@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import mixing, near_text, near_vectors, personal_data, quality, sharding, tokens, top_vectors, toxicity, warc
+from barwise.llm import alignment, mixing, near_text, near_vectors, packing, personal_data, quality, resampling, sharding, tokens, top_vectors, toxicity, warc
 from barwise.llm.samples import labelled_sample
 from barwise.session import run_dir
 from barwise.sources.tables import materialize, read_table
@@ -57,16 +58,20 @@ def text_quality(spark: SparkSession, folder: str, rows: int = 4_000) -> DataFra
     return quality.score_quality(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a tokenizer file in the folder TOKENIZER_DIR of the driver."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def vocabulary(spark: SparkSession, path: str | None = None) -> dict[bytes, int]:
     """Token ranks from a file of the driver, by default the multilingual one in TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")) as lines:
+    with open(path or tokenizer_file("byte_bpe_multi_50k.tiktoken")) as lines:
         return tokens.read_ranks(list(lines))
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id, n_tokens and digests of the token ids and of the decoded bytes of every row of `docs`."""
-    decoded = docs.select("doc_id", tokens.coded(F.col("text"), ranks).alias("coded")).select("doc_id", "coded.ids", "coded.bytes")
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+    return docs.select("doc_id", tokens.round_trip(F.col("text"), ranks).alias("coded")).select("doc_id", "coded.*")
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,3 +114,20 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def top_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the highest inner products for every twentieth vec_id, against all vectors."""
     return top_vectors.top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces packed into sequences of 4,096 tokens."""
+    words = Path(tokenizer_file("word_bpe_49k.json")).read_text()
+    return packing.pack_documents(read_table(spark, folder, "documents"), words)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary lie over each other in every document."""
+    first, second = Path(tokenizer_file("byte_bpe_50k.json")), Path(tokenizer_file("piece_bpe_32k.model"))
+    return alignment.align_tokens(read_table(spark, folder, "documents"), first.read_text(), second.read_bytes())
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of all documents drawn for words like those of the benchmark, with every document's weight."""
+    return resampling.draw_like(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

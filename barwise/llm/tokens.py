@@ -12,7 +12,8 @@ from __future__ import annotations
 import base64
 import struct
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from hashlib import sha256
 from itertools import accumulate, chain, filterfalse
 
 import numpy as np
@@ -65,51 +66,86 @@ def serialise_model(ranks: dict[bytes, int]) -> bytes:
     return b"".join(_field(1, p) for p in pieces) + _field(2, trainer) + _field(3, normalizer)
 
 
-class Encoder:
-    """Ids of texts, as bytes of little-endian unsigned 32-bit integers."""
+class PartEncoder:
+    """Ids of texts from the ids of their parts, as bytes of little-endian unsigned 32-bit integers.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 150_000):
+    `split` cuts a text into parts that never merge with each other; `merge`
+    gives the ids of each of some parts. Parts repeat, so the ids of recent ones
+    are remembered in about `limit` bytes.
+    """
+
+    #: Bytes that a remembered part takes beside its characters and ids.
+    ENTRY = 250
+
+    def __init__(self, split: Callable[[str], list], merge: Callable[[list], Iterable[Sequence[int]]], limit: int = 48 << 20):
+        self._split, self._merge, self._limit = split, merge, limit
+        self._known: dict[str | bytes, bytes] = {}
+        self._held = 0
+
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        split = [self._split(text or "") for text in texts]
+        if self._held > self._limit:
+            self._known, self._held = {}, 0
+        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(split))))
+        for part, ids in zip(new, self._merge(new), strict=True):
+            self._known[part] = array("I", ids).tobytes()
+            self._held += self.ENTRY + len(part) + 4 * len(ids)
+        return [b"".join(map(self._known.__getitem__, parts)) for parts in split]
+
+
+class Encoder(PartEncoder):
+    """The ids of a ranked vocabulary, merged by the sentencepiece model made from it."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
-        self._split = regex.compile(pattern).findall
         self._model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(ranks))
-        self._known: dict[str, bytes] = {}
-        self._remembered = remembered
+        super().__init__(regex.compile(pattern).findall, self._merged)
 
-    def _learn(self, parts: list[str]) -> None:
-        """Merge parts of text that have no ids yet; one that is a token itself is taken whole."""
+    def _merged(self, parts: list[str]) -> Iterator[Sequence[int]]:
+        """Ids of parts of text; one that is a token itself is taken whole."""
         raw = [part.encode() for part in parts]
         mapped = b"".join(raw).decode("latin-1").translate(BYTE_CHARACTERS)
         merged = self._model.encode([mapped[end - len(r) : end] for r, end in zip(raw, accumulate(map(len, raw)), strict=True)], num_threads=1)
-        for part, r, ids in zip(parts, raw, merged, strict=True):
+        for r, ids in zip(raw, merged, strict=True):
             whole = self._ranks.get(r)
-            self._known[part] = array("I", ids if whole is None else [whole]).tobytes()
-
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        split = [self._split(text or "") for text in texts]
-        new = set(filterfalse(self._known.__contains__, chain.from_iterable(split)))
-        if new and len(self._known) > self._remembered:
-            self._known.clear()
-            new = set(chain.from_iterable(split))
-        self._learn(list(new))
-        return [b"".join(map(self._known.__getitem__, parts)) for parts in split]
+            yield ids if whole is None else [whole]
 
 
 class Decoder:
     """Bytes behind ids, by the inverse of the vocabulary laid end to end."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        tokens = {rank: token for token, rank in ranks.items()}
-        parts = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
+    def __init__(self, tokens: dict[int, bytes]):
+        parts = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self._bytes = np.frombuffer(b"".join(parts), dtype=np.uint8)
-        self._sizes = np.array([len(p) for p in parts])
-        self._starts = np.cumsum(self._sizes) - self._sizes
+        #: The number of bytes behind each id.
+        self.sizes = np.array([len(p) for p in parts])
+        self._starts = np.cumsum(self.sizes) - self.sizes
 
     def decode(self, ids: bytes) -> bytes:
-        ids = np.frombuffer(ids, dtype="<u4")
-        sizes = self._sizes[ids]
+        return self.gather(np.frombuffer(ids, dtype="<u4")).tobytes()
+
+    def gather(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes as an array."""
+        sizes = self.sizes[ids]
         ends = np.cumsum(sizes)
         at = np.repeat(self._starts[ids] - ends + sizes, sizes)
-        return self._bytes[at + np.arange(len(at))].tobytes()
+        return self._bytes[at + np.arange(len(at))]
+
+
+#: Characters of texts that a worker encodes before it hands results on.
+STEP_CHARACTERS = 500_000
+
+
+def in_steps(texts: Sequence[str | None], limit: int = STEP_CHARACTERS) -> Iterator[slice]:
+    """Slices of the texts with at most `limit` characters, or with one longer text."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        if i > start and size + len(text or "") > limit:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text or "")
+    if start < len(texts):
+        yield slice(start, len(texts))
 
 
 def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
@@ -120,7 +156,7 @@ def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
         encoder = Encoder(ranks)
         for texts in parts:
             some = texts.tolist()
-            yield pd.Series([ids for i in range(0, len(some), 100) for ids in encoder.encode(some[i : i + 100])], dtype=object)
+            yield pd.Series([ids for step in in_steps(some) for ids in encoder.encode(some[step])], dtype=object)
 
     return encoded(text)
 
@@ -130,22 +166,27 @@ def token_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.pandas_udf("binary")
     def decoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = Decoder(ranks)
+        decoder = Decoder({rank: token for token, rank in ranks.items()})
         for some in parts:
             yield pd.Series([decoder.decode(ids) for ids in some], dtype=object)
 
     return decoded(ids)
 
 
-def coded(text: Column, ranks: dict[bytes, int]) -> Column:
-    """A struct of the ids of `token_ids` and, as bytes, what they decode to, from one worker process for both."""
+def round_trip(text: Column, ranks: dict[bytes, int]) -> Column:
+    """n_tokens, ids_sha256 and decoded_sha256 of a text: it is encoded, and its ids are decoded again.
 
-    @F.pandas_udf("ids binary, bytes binary")
-    def both(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, decoder = Encoder(ranks), Decoder(ranks)
+    Only counts and digests leave the worker, so its memory holds the ids and
+    bytes of one step of texts. Null and empty texts have no tokens.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def coded(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = Encoder(ranks), Decoder({rank: token for token, rank in ranks.items()})
         for texts in parts:
-            some = texts.tolist()
-            ids = [x for i in range(0, len(some), 100) for x in encoder.encode(some[i : i + 100])]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "bytes": pd.Series(map(decoder.decode, ids), dtype=object)})
+            some, out = texts.tolist(), []
+            for step in in_steps(some):
+                out += [(len(ids) // 4, sha256(ids).hexdigest(), sha256(decoder.decode(ids)).hexdigest()) for ids in encoder.encode(some[step])]
+            yield pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return both(text)
+    return coded(text)
