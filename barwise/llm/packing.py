@@ -10,8 +10,12 @@ documents they come from, so packing spreads over the cluster.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import compress
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -30,12 +34,22 @@ _RUNS = re.compile(rb"[^\s\x80-\xff]*[\x80-\xff]\S*|'s|'t|'re|'ve|'m|'ll|'d|[a-z
 WORD_END = "</w>"
 
 
+def _is_one_word(run: bytes) -> bool:
+    """True if the tokenizer surely takes a run as one word."""
+    if run.isascii():
+        return _RUNS.fullmatch(run) is not None
+    text = run.decode()
+    return text.isalpha() and text.lower().isalpha() and is_normalized("NFC", text)
+
+
+@lru_cache(maxsize=1)
 def word_encoder(vocabulary: str) -> PartEncoder:
     """An encoder by a tokenizer that lowers texts and marks the last token of each word with WORD_END.
 
     `vocabulary` is the content of its file. Its ids are those of the tokenizers
-    library for whole texts.
+    library for whole texts. The tasks of a worker process share one encoder.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has its own task already
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(vocabulary)
@@ -46,19 +60,22 @@ def word_encoder(vocabulary: str) -> PartEncoder:
         # The strings of special tokens count in their own case and inside words.
         return text.encode().split() if "<|" in text else _RUNS.findall(text.encode().lower())
 
+    def encoded(texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in model.encode_batch_fast(texts, add_special_tokens=False)]
+
     def merge(parts: list[bytes]) -> Iterator[list[int]]:
         """Ids of each part; those that are surely one word are encoded as one text, which is faster."""
         for start in range(0, len(parts), 10_000):
             some = parts[start : start + 10_000]
-            single = [part.isascii() and _RUNS.fullmatch(part) is not None for part in some]
-            words = model.encode(" ".join(p.decode() for p, alone in zip(some, single, strict=True) if alone), add_special_tokens=False).ids
-            stops = (np.flatnonzero(is_end[words]) + 1).tolist()
-            found = map(words.__getitem__, map(slice, [0, *stops], stops))
-            others = iter(model.encode_batch_fast([p.decode() for p, alone in zip(some, single, strict=True) if not alone], add_special_tokens=False))
+            single = list(map(_is_one_word, some))
+            (ids,) = encoded([b" ".join(compress(some, single)).decode()])
+            stops = (np.flatnonzero(is_end[ids]) + 1).tolist()
+            words = map(ids.__getitem__, map(slice, [0, *stops], stops))
+            others = iter(encoded([part.decode() for part, alone in zip(some, single, strict=True) if not alone]))
             for alone in single:
-                yield next(found) if alone else next(others).ids
+                yield next(words if alone else others)
 
-    return PartEncoder(split, merge, limit=96 << 20)
+    return PartEncoder(split, merge, limit=64 << 20)
 
 
 class OpenSequences:

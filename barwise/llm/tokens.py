@@ -75,7 +75,7 @@ class PartEncoder:
     """
 
     #: Bytes that a remembered part takes beside its characters and ids.
-    ENTRY = 250
+    ENTRY = 150
 
     def __init__(self, split: Callable[[str], list], merge: Callable[[list], Iterable[Sequence[int]]], limit: int = 48 << 20):
         self._split, self._merge, self._limit = split, merge, limit
