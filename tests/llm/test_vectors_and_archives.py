@@ -48,6 +48,15 @@ def test_near_vectors_equal_brute_force(spark, vectors):
     assert all(out[2000 + k]["n_links"] == 0 and out[2000 + k]["kept"] for k in range(6))
 
 
+def test_few_random_pairs_are_compared_in_full():
+    vectors = np.random.default_rng(6).normal(size=(2000, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    budget = (2 - 2 * 0.95) / 8
+    for start in range(0, 64, 8):
+        candidates = sum(len(i) for i, _ in near_vectors.near_in_block(unit[:, start : start + 8], None, budget))
+        assert candidates < 0.001 * 2000 * 1999 / 2
+
+
 def test_top_vectors_equal_brute_force(spark, vectors):
     table = spark.createDataFrame(vectors, VECTORS)
     out = top_vectors.top_inner_products(table, F.col("vec_id") % 20 == 0, k=7, shard_size=60, block_size=5).collect()
