@@ -236,33 +236,26 @@ def calendar_means(
     )
     # Sums over [t - d, t] as differences of running sums: both frames only grow, so Spark
     # evaluates them in one pass instead of re-aggregating each sliding frame. Only finite
-    # values are summed; NaN, +inf and -inf are counted in 21-bit fields of one packed long
-    # (exact while a time block holds fewer than 2^21 rows), so the mean keeps IEEE semantics.
+    # values are summed; NaN, +inf and -inf are counted, so the mean keeps IEEE semantics.
     base = Window.partitionBy(*keys, "_tblk").orderBy("_us")
     v = F.col(col)
     inf = F.lit(float("inf"))
-    field = 1 << 21
-    code = (
-        F.when(F.isnan(v), F.lit(1)).when(v == inf, F.lit(field)).when(v == -inf, F.lit(field * field))
-        .otherwise(F.lit(0)).cast("long")
-    )
-    d = d.withColumn("_fv", F.when(is_finite(v), v)).withColumn("_fk", code)
+    d = d.withColumns({
+        "_fv": F.when(is_finite(v), v),
+        "_nan": F.when(F.isnan(v), 1), "_up": F.when(v == inf, 1), "_down": F.when(v == -inf, 1),
+    })
+    counted = {"c": v, "n": F.col("_nan"), "u": F.col("_up"), "d": F.col("_down")}
     frames = {"": base.rangeBetween(Window.unboundedPreceding, 0)}
     for d_ in days:
         frames[str(d_)] = base.rangeBetween(Window.unboundedPreceding, -d_ * 86400 * 1_000_000 - 1)
-    cols, extra = [], ["_fv", "_fk"]
+    cols = {}
     for tag, frame in frames.items():
-        cols += [
-            F.coalesce(F.sum("_fv").over(frame), F.lit(0.0)).alias(f"_s{tag}"),
-            F.count(v).over(frame).alias(f"_c{tag}"),
-            F.coalesce(F.sum("_fk").over(frame), F.lit(0)).alias(f"_k{tag}"),
-        ]
-        extra += [f"_s{tag}", f"_c{tag}", f"_k{tag}"]
-    d = d.select("*", *cols)
+        cols[f"_s{tag}"] = F.coalesce(F.sum("_fv").over(frame), F.lit(0.0))
+        cols |= {f"_{name}{tag}": F.count(x).over(frame) for name, x in counted.items()}
+    d = d.select("*", *[x.alias(name) for name, x in cols.items()])
+    extra = ["_fv", "_nan", "_up", "_down", *cols]
     for d_, name in zip(days, names):
-        n = F.col("_c") - F.col(f"_c{d_}")
-        k = F.col("_k") - F.col(f"_k{d_}")
-        nan_n, pinf_n, ninf_n = k % field, F.floor(k / field) % field, F.floor(k / (field * field))
+        n, nan_n, pinf_n, ninf_n = [F.col(f"_{x}") - F.col(f"_{x}{d_}") for x in counted]
         d = d.withColumn(
             name,
             F.when(n == 0, F.lit(None).cast("double"))

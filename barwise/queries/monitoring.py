@@ -172,7 +172,7 @@ def direction_outcomes(spark: SparkSession, base: str, prefix: str = "stock_dire
 
 def logged_direction_metrics(spark: SparkSession, base: str, prefix: str = "stock_direction") -> DataFrame:
     """Confusion counts, accuracy, precision, recall, F1 and AUC of logged direction predictions."""
-    rows = direction_outcomes(spark, base, prefix)
+    rows = materialize(direction_outcomes(spark, base, prefix), f"{run_dir(spark, 'direction-outcomes')}/rows")
     keys = ["model_name", "model_version"]
     cls = metrics.classification_metrics(rows, keys, "label", "predicted")
     auc = metrics.roc_auc(rows, keys, "label", "prediction")

@@ -90,6 +90,8 @@ def test_asof_and_next_after_brute_force(spark):
     right = spark.createDataFrame([("S", t, float(i)) for i, t in enumerate(right_times)], "symbol string, rt timestamp, v double")
     left_times = [T0 + dt.timedelta(minutes=int(m)) for m in rng.integers(-500, 21000, 400)]
     left = spark.createDataFrame([(i, "S", t) for i, t in enumerate(left_times)] + [(999, "X", T0)], "id long, symbol string, lt timestamp")
+    odd = spark.createDataFrame([(1000, None, T0), (1001, "S", None)], left.schema)
+    left, right = left.unionByName(odd), right.unionByName(spark.createDataFrame([(None, T0, -1.0), ("S", None, -2.0)], right.schema))
     back = {r.id: r.v for r in lookup.asof_backward(left, right, ["symbol"], "lt", "rt").collect()}
     fwd = {r.id: r.v for r in lookup.next_after(left, right, ["symbol"], "lt", "rt").collect()}
     for i, t in enumerate(left_times):
@@ -97,7 +99,14 @@ def test_asof_and_next_after_brute_force(spark):
         after = [k for k, rt in enumerate(right_times) if rt > t]
         assert back[i] == (float(before[-1]) if before else None)
         assert fwd[i] == (float(after[0]) if after else None)
-    assert back[999] is None and fwd[999] is None and len(back) == len(left_times) + 1
+    assert all(back[i] is None and fwd[i] is None for i in (999, 1000, 1001)) and len(back) == len(left_times) + 3
+
+
+def test_lookup_generates_no_row_numbers(spark):
+    left = spark.createDataFrame([("S", T0)], "symbol string, lt timestamp")
+    right = spark.createDataFrame([("S", T0, 1.0)], "symbol string, rt timestamp, v double")
+    plan = lookup.asof_backward(left, right, ["symbol"], "lt", "rt")._jdf.queryExecution().executedPlan().toString()
+    assert "monotonically_increasing_id" not in plan
 
 
 def test_tenth_message_checks(spark):
