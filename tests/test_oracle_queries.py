@@ -48,6 +48,7 @@ CASES.update({
     "daily_error_monitor": (
         mon.daily_error_monitor, mon.DAILY_ERROR_MONITOR_SQL, ["model_name", "model_version", "day"]),
     "training_set_asof": (mon.training_set_asof, mon.TRAINING_SET_ASOF_SQL, ["pred_id"]),
+    "bar_history": (st.bar_history, st.BAR_HISTORY_SQL, ["symbol", "ts", "version"]),
     "retrain_requests": (msg.retrain_requests, msg.RETRAIN_REQUESTS_SQL, ["partition", "offset"]),
 })
 
