@@ -87,31 +87,43 @@ def _valid(kind: str, found: Column) -> Column:
     }[kind]
 
 
-def _found(kind: str, pattern: str, exact: bool, hint: Column) -> Column:
-    """Spans of the matches of a pattern in the column text, in order, with votes and features.
+#: Stands before and after each match while a text is cut there; texts have another control character in its place.
+MARK, OTHER = "\x01", "\x02"
 
-    A match is looked up from the end of the one before it. No earlier place can
-    hold the same characters, or the pattern would have matched there.
+
+def _parts(pattern: str, hint: Column) -> Column:
+    """The column text cut at the matches of a pattern: each even part is a match, the others lie between them."""
+    marked = F.regexp_replace(F.translate("text", MARK, OTHER), F.lit(f"({pattern})"), F.lit(f"{MARK}$1{MARK}"))
+    return F.when(hint, F.split(marked, MARK, -1)).otherwise(F.expr("cast(array() as array<string>)"))
+
+
+def _found(kind: str, parts: str, exact: bool) -> Column:
+    """Spans of the matches in a column of `_parts`, in order, with votes and features.
+
+    Places are sums of the lengths of parts, so a text is walked through once.
     """
-    matches = F.when(hint, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).otherwise(F.expr("cast(array() as array<string>)"))
-    begin = F.struct(F.lit(1).alias("next"), F.expr(f"cast(array() as array<{SPAN}>)").alias("spans"))
-
-    def placed(state: Column, value: Column) -> Column:
-        at = F.call_function("locate", value, F.col("text"), state["next"])
-        stop = at - 1 + F.length(value)
-        before = F.substring(F.col("text"), F.greatest(at - WINDOW, F.lit(1)), F.least(at - 1, F.lit(WINDOW)))
-        after = F.substring(F.col("text"), stop + 1, F.lit(WINDOW))
+    begin = F.struct(F.lit(0).alias("next"), F.expr(f"cast(array() as array<{SPAN}>)").alias("spans"))
+    numbers = F.when(F.size(parts) > 2, F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2))).otherwise(F.expr("cast(array() as array<int>)"))
+
+    def part(i: Column) -> Column:
+        return F.coalesce(F.get(parts, i), F.lit(""))
+
+    def placed(state: Column, i: Column) -> Column:
+        value, start = part(i), state["next"] + F.length(part(i - 1))
+        stop = start + F.length(value)
+        before = F.substring(F.concat(part(i - 2), part(i - 1)), -WINDOW, WINDOW)
+        after = F.substring(F.concat(part(i + 1), part(i + 2)), 1, WINDOW)
         span = F.struct(
-            F.lit(KINDS.index(kind)).alias("kind"), (at - 1).alias("start"), stop.alias("stop"), F.lit(exact).alias("exact"),
+            F.lit(KINDS.index(kind)).alias("kind"), start.alias("start"), stop.alias("stop"), F.lit(exact).alias("exact"),
             value.rlike(GAZETTEER[kind]).alias("listed") if kind in GAZETTEER else F.lit(False).alias("listed"),
             F.concat(before, F.lit(" "), after).rlike(CONTEXT[kind]).alias("context"),
             (~value.rlike(r"[\s().\[\]-]")).alias("plain"),
             (before.rlike(r"(^|[\s:;,(])$") & after.rlike(r"^([\s.,;:)!?]|$)")).alias("alone"),
         )
         keep = _valid(kind, value) if exact else F.lit(True)
-        return F.struct((stop + 1).alias("next"), F.when(keep, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        return F.struct(stop.alias("next"), F.when(keep, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(matches, begin, placed, lambda state: state["spans"])
+    return F.aggregate(numbers, begin, placed, lambda state: state["spans"])
 
 
 def with_candidates(docs: DataFrame) -> DataFrame:
@@ -119,8 +131,13 @@ def with_candidates(docs: DataFrame) -> DataFrame:
     text, digit = F.col("text"), F.coalesce(F.col("text").rlike("[0-9]"), F.lit(False))
     hints = {"email": F.coalesce(text.contains("@"), F.lit(False)), "ip": digit, "card": digit, "phone": digit & text.contains("+")}
     bracket = F.coalesce(text.contains("at]") | text.contains("at)"), F.lit(False))
-    exact = docs.withColumn("spans", F.concat(*[_found(k, EXACT[k], True, hints[k]) for k in KINDS]))
-    loose = exact.withColumn("_loose", F.concat(*[_found(k, LOOSE[k], False, bracket if k == "email" else digit) for k in LOOSE]))
+    patterns = {(kind, True): (EXACT[kind], hints[kind]) for kind in KINDS}
+    patterns |= {(kind, False): (pattern, bracket if kind == "email" else digit) for kind, pattern in LOOSE.items()}
+    names = {key: f"_parts_{key[0]}_{key[1]}" for key in patterns}
+    cut = docs.withColumns({names[key]: _parts(*one) for key, one in patterns.items()})
+    found = {key: _found(key[0], name, key[1]) for key, name in names.items()}
+    loose = cut.withColumns({name: F.concat(*[x for key, x in found.items() if key[1] == exact]) for name, exact in (("spans", True), ("_loose", False))})
+    loose = loose.drop(*names.values())
     apart = F.filter("_loose", lambda new: ~F.exists("spans", lambda old: (old["start"] < new["stop"]) & (new["start"] < old["stop"])))
     return loose.withColumn("spans", F.array_sort(F.concat("spans", apart))).drop("_loose")
 
@@ -205,7 +222,9 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Spans that overlap are replaced once, by the kind of the first. Null texts stay null.
     """
-    weights = fit_span_classifier(with_candidates(docs.select("text")))
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text")
+    found = materialize(with_candidates(whole), f"{run_dir(docs.sparkSession, 'personal-data')}/candidates")
+    found = found.withColumn("spans", accepted_spans(fit_span_classifier(found)))
     marks = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
     begin = F.struct(F.lit(1).alias("next"), F.lit("").alias("out"))
 
@@ -217,6 +236,5 @@ def redact(docs: DataFrame) -> DataFrame:
 
     by_start = F.array_sort("spans", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["stop"] - a["stop"]))
     rest = F.aggregate(by_start, begin, replaced, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["next"], F.length("text"))))
-    found = with_candidates(docs.withColumnRenamed("spans", "_spans") if "spans" in docs.columns else docs).withColumn("spans", accepted_spans(weights))
-    cleaned = found.withColumn("text", F.when(F.size("spans") > 0, rest).otherwise(F.col("text"))).drop("spans")
-    return cleaned.withColumnRenamed("_spans", "spans").select(docs.columns) if "spans" in docs.columns else cleaned.select(docs.columns)
+    cleaned = F.when(F.size("spans") > 0, rest).otherwise(F.col("text"))
+    return found.select(*[cleaned.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

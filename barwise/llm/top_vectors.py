@@ -24,7 +24,7 @@ RESULT = "query_row long, vec_id long, score long"
 class Tree:
     """Leaves of at most LEAF points, from splits at the median of the widest dimension."""
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray):
+    def __init__(self, ids: np.ndarray, rows: np.ndarray, points: np.ndarray):
         order, todo, self.bounds = [], [np.arange(len(ids))], [0]
         while todo:
             some = todo.pop()
@@ -36,12 +36,12 @@ class Tree:
             some = some[np.argpartition(points[some, widest], len(some) // 2)]
             todo += [some[: len(some) // 2], some[len(some) // 2 :]]
         order = np.concatenate(order)
-        self.ids, self.points, self.bounds = ids[order], points[order], np.array(self.bounds)
+        self.ids, self.rows, self.points, self.bounds = ids[order], rows[order], points[order], np.array(self.bounds)
         self.low = np.minimum.reduceat(self.points, self.bounds[:-1], axis=0)
         self.high = np.maximum.reduceat(self.points, self.bounds[:-1], axis=0)
 
     def best(self, query: np.ndarray, own: int, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best points, or of fewer if the others score below `least`."""
+        """Ids and scores of the k best points but for row `own`, or of fewer if the others score below `least`."""
         limit = np.maximum(query, 0) @ self.high.T + np.minimum(query, 0) @ self.low.T
         order = np.argsort(-limit, kind="stable")
         ids, scores, at, wave = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=self.points.dtype), 0, 1
@@ -50,7 +50,7 @@ class Tree:
             leaves = np.sort(leaves[limit[leaves] >= least])
             rows = np.concatenate([np.arange(self.bounds[x], self.bounds[x + 1]) for x in leaves])
             found = self.points[rows] @ query
-            ok = (found >= least) & (self.ids[rows] != own)
+            ok = (found >= least) & (self.rows[rows] != own)
             ids, scores = np.append(ids, self.ids[rows][ok]), np.append(scores, found[ok])
             if len(ids) > k:
                 top = np.lexsort((ids, -scores))[:k]
@@ -79,8 +79,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, shard_
     Scores are inner products of components as `whole_numbers`. Ties go to the
     smaller vec_id. Rows without vec_id, and vectors that are null, empty or hold
     null or non-finite components, take no part; vectors of different lengths do
-    not meet. Ids are taken to be unique: rows that repeat a vec_id do not find
-    each other.
+    not meet. A row is no candidate for itself, but other rows with its vec_id are.
     """
     folder = run_dir(vectors.sparkSession, "top-vectors")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -100,11 +99,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, shard_
         found = _matrix(pd.concat([points["v"], asked["v"]])) if len(points) and len(asked) else None
         if found is None:
             return pd.DataFrame({"query_row": [], "vec_id": [], "score": []})
-        tree = Tree(points["vec_id"].to_numpy(), found[: len(points)])
-        out = [(row, *tree.best(q, own, k, least)) for row, own, least, q in zip(asked["row"], asked["vec_id"], asked["least"], found[len(points) :], strict=True)]
+        tree = Tree(points["vec_id"].to_numpy(), points["row"].to_numpy(), found[: len(points)])
+        out = [(row, *tree.best(q, row, k, least)) for row, least, q in zip(asked["row"], asked["least"], found[len(points) :], strict=True)]
         return pd.DataFrame({"query_row": np.repeat([r for r, _, _ in out], [len(i) for _, i, _ in out]), "vec_id": np.concatenate([i for _, i, _ in out]), "score": np.concatenate([s for _, _, s in out]).astype(np.int64)})
 
-    points = dealt().select("shard", "size", "vec_id", "v")
+    points = dealt().select("shard", "size", "row", "vec_id", "v")
     asked = dealt().where("is_query").withColumn("least", F.lit(float("-inf")))
     own = points.groupBy("shard", "size").cogroup(asked.groupBy("shard", "size")).applyInPandas(search, RESULT)
     own = materialize(own, f"{folder}/own")

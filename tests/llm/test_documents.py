@@ -7,6 +7,7 @@ import os
 import random
 import re
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -73,6 +74,22 @@ def test_spans_without_exact_pattern_and_masking(spark):
     assert personal_data.find_personal_data(docs.where("false")).count() == 0
 
 
+def test_added_spans_stand_where_the_pattern_matched(spark):
+    # Made-up phone numbers: the first belongs to an order number and is no match.
+    text = "order x212-555-0187, then phone 212-555-0187. \x01 ok"
+    docs = spark.createDataFrame([(1, text)], DOCS)
+    (row,) = personal_data.with_candidates(docs).collect()
+    assert [(s["start"], s["stop"]) for s in row["spans"]] == [(32, 44)]
+
+
+def test_long_texts_full_of_numbers_take_linear_time(spark):
+    text = "call 212-555-0187 or 12 34 5 now, " * 12_000
+    start = time.monotonic()
+    (row,) = personal_data.with_candidates(spark.createDataFrame([(1, text)], DOCS)).collect()
+    assert len(row["spans"]) == 12_000 and row["spans"][-1]["stop"] == 34 * 11_999 + 17
+    assert time.monotonic() - start < 30
+
+
 def test_votes_favour_labelers_that_agree():
     chance = personal_data.vote_reliability({(True, True, True): 50, (False, False, False): 50, (False, True, True): 5, (True, False, False): 1})
     assert chance[(True, True, True)] > 0.9 > 0.1 > chance[(False, False, False)]

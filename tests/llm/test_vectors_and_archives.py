@@ -72,6 +72,12 @@ def test_top_vectors_equal_brute_force(spark, vectors):
         assert found[ids[k]] == {rank: (ids[i], scores[i]) for rank, i in enumerate(order, 1)}
 
 
+def test_rows_with_the_same_id_find_each_other(spark):
+    table = spark.createDataFrame([(0, [1.0, 2.0], "a"), (0, [3.0, 1.0], "b"), (1, [0.5, 0.0], "c")], VECTORS)
+    out = top_vectors.top_inner_products(table, F.col("vec_id") == 0, k=1).collect()
+    assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in out) == [(0, 0, 64 * 64 * 5)] * 2
+
+
 def test_empty_vector_tables(spark):
     empty = spark.createDataFrame([], VECTORS)
     assert near_vectors.join_near_vectors(empty).count() == 0
