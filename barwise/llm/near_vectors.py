@@ -126,7 +126,7 @@ def similar_in_cell(vectors: np.ndarray, home: np.ndarray, parts: np.ndarray, bl
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
 
-def join_near_vectors(vectors: DataFrame, threshold: float = 0.95, part_size: int = 3000) -> DataFrame:
+def join_near_vectors(vectors: DataFrame, threshold: float = 0.95, part_size: int = 10_000) -> DataFrame:
     """One row per row of `vectors`: vec_id, n_links, component_id and kept.
 
     n_links counts the other vectors with a cosine of at least `threshold`, in
