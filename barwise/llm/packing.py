@@ -75,7 +75,7 @@ def word_encoder(vocabulary: str) -> PartEncoder:
             for alone in single:
                 yield next(words if alone else others)
 
-    return PartEncoder(split, merge, limit=64 << 20)
+    return PartEncoder(split, merge, limit=144 << 20)
 
 
 class OpenSequences:
