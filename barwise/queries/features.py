@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import bars as bar_ops
 from barwise.operators import features as feat
+from barwise.plans import batch_refresh, notebook_chain
+from barwise.session import run_dir
+from barwise.sources import catalog
 from barwise.sources.tables import read_table
 
 
@@ -20,24 +25,33 @@ def event_features_regression(spark: SparkSession, base: str) -> DataFrame:
     return feat.regression_features(event_bars(spark, base))
 
 
-def features_regression(spark: SparkSession, base: str) -> DataFrame:
-    """Regression features and next-close target for every symbol of the bars table."""
-    return feat.regression_features(read_table(spark, base, "bars"))
+def features_regression(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Regression features and next-close target for every symbol, written to ``out`` as files per symbol."""
+    return batch_refresh.write_features(read_table(spark, base, "bars"), out or run_dir(spark, "features"))
+
 
+def features_direction(spark: SparkSession, base: str, root: str | None = None, prefix: str | None = None) -> DataFrame:
+    """Direction features and up/down label for every symbol, published as the table of engineered features.
 
-def features_direction(spark: SparkSession, base: str) -> DataFrame:
-    """Direction features and up/down label for every symbol of the bars table."""
-    return feat.direction_features(read_table(spark, base, "bars"))
+    ``root`` receives the table's files and the label reports; ``prefix`` sets the
+    table's namespace apart, by default for every run.
+    """
+    root, prefix = root or run_dir(spark, "direction"), prefix or f"bw{uuid.uuid4().hex[:8]}"
+    feats = feat.direction_features(read_table(spark, base, "bars"))
+    return notebook_chain.publish_features(feats, root, prefix).drop("generated_at")
 
 
-def demo_features(spark: SparkSession, base: str) -> DataFrame:
-    """The demo feature set for every symbol of the bars table."""
-    return feat.demo_features(read_table(spark, base, "bars"))
+def demo_features(spark: SparkSession, base: str, root: str | None = None, prefix: str | None = None) -> DataFrame:
+    """The demo feature set for every symbol; it replaces what the demo feature table held."""
+    root, prefix = root or run_dir(spark, "demo"), prefix or f"bw{uuid.uuid4().hex[:8]}"
+    catalog.create_namespaces(spark, root, prefix)
+    table = catalog.qualified(prefix, "features", "demo_features")
+    return catalog.replace_table(feat.demo_features(read_table(spark, base, "bars")), table, f"{root}/demo_features")
 
 
 def latest_per_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Each symbol's last complete regression feature row."""
-    rows = features_regression(spark, base)
+    rows = feat.regression_features(read_table(spark, base, "bars"))
     cols = ["ts", "seq", "close", *feat.REGRESSION_FEATURES]
     return rows.groupBy("symbol").agg(
         F.max_by(F.struct(*cols), F.struct("ts", "seq")).alias("_r")

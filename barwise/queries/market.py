@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,11 @@ from barwise.operators import bars as bar_ops
 from barwise.operators import indicators as ind
 from barwise.operators import quality, reports
 from barwise.operators.features import direction_features
-import uuid
-
-from barwise.session import run_dir
-from barwise.sources import catalog
+from barwise.plans import batch_refresh
 from barwise.queries.features import FEATURES_DIRECTION_SQL
-from barwise.sources.tables import read_table
+from barwise.session import run_dir
+from barwise.sources import catalog, files
+from barwise.sources.tables import materialize, read_table
 
 # A fixed clock for stamped tables, so reruns give the same rows.
 DEFAULT_CLOCK = "2025-01-01 00:00:00"
@@ -30,23 +31,26 @@ def bars_from_ticks(spark: SparkSession, base: str) -> DataFrame:
     return bar_ops.bars_from_ticks(read_table(spark, base, "ticks"))
 
 
-def snapshot_bars(spark: SparkSession, base: str, check_duplicate_rows: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(accepted watchlist bars, verdict per watchlist symbol) built from ticks."""
-    symbols = watchlist(spark, base)
-    built = bar_ops.bars_from_ticks(read_table(spark, base, "ticks"), symbols=symbols).drop("ticks")
-    verdict = quality.snapshot_verdict(built, symbols, check_duplicate_rows)
-    accepted, _ = quality.split_by_verdict(built, verdict)
-    return accepted, verdict
+def snapshot_ingest(spark: SparkSession, base: str, out: str | None = None, check_duplicate_rows: bool = True) -> DataFrame:
+    """Watchlist bars from ticks, kept for every symbol and week whose bars pass.
 
+    ``out`` receives the snapshot files, the verdicts and the rejected bars.
+    """
+    out = out or run_dir(spark, "snapshots")
+    batch_refresh.ingest(read_table(spark, base, "ticks"), watchlist(spark, base), out, check_duplicate_rows)
+    return files.read_symbol_csv(spark, f"{out}/snapshots")
 
-def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Watchlist bars from ticks, kept only for symbols whose whole series passes."""
-    return snapshot_bars(spark, base)[0]
 
+def bar_validation_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Whole-series verdict for every watched symbol's stored bars.
 
-def bar_validation_report(spark: SparkSession, base: str) -> DataFrame:
-    """Whole-series verdict for every watched symbol's stored bars."""
-    return quality.validation_report(read_table(spark, base, "bars"), watchlist(spark, base))
+    ``out`` receives the verdicts and the bars, those of accepted symbols and those set aside in folders of their own.
+    """
+    out = out or run_dir(spark, "validation")
+    bars, watched = read_table(spark, base, "bars"), watchlist(spark, base)
+    verdict = materialize(quality.validation_report(bars, watched), f"{out}/verdicts")
+    bars.join(verdict.select("symbol", "accepted"), "symbol").write.mode("overwrite").partitionBy("accepted").parquet(f"{out}/bars")
+    return verdict
 
 
 def silver_rows(spark: SparkSession, base: str) -> DataFrame:

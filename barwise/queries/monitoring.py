@@ -9,9 +9,8 @@ from barwise.models.registry_store import Registry, now_ms
 from barwise.operators import drift, lookup, metrics, registry
 from barwise.operators.bars import latest_arrival
 from barwise.operators.features import REGRESSION_FEATURES, positions_by_time, regression_features
-from barwise.operators.features import direction_features
 from barwise.operators.indicators import gold_features
-from barwise.queries.features import REGRESSION_FEATURES_SQL
+from barwise.queries.features import REGRESSION_FEATURES_SQL, features_direction
 from barwise.queries.market import DEFAULT_CLOCK, silver_bars
 from barwise.session import run_dir
 from barwise.sources import topics as tp
@@ -230,9 +229,11 @@ def error_report_approx(spark: SparkSession, base: str, as_of: str | None = None
 
 
 def training_set_lookup(spark: SparkSession, base: str, exclude=("feature_version", "generated_at")) -> DataFrame:
-    """Direction labels with gold features attached by (symbol, ts)."""
-    bars = read_table(spark, base, "bars")
-    labels = direction_features(bars).select("symbol", "ts", "direction")
+    """Direction labels with gold features attached by (symbol, ts).
+
+    The labels come from the published feature table, whose buckets the join uses as they are.
+    """
+    labels = features_direction(spark, base).select("symbol", "ts", "direction")
     silver = silver_bars(spark, base)
     gold = gold_features(silver, generated_at=clock())
     return labels.join(gold, ["symbol", "ts"], "left").drop(*exclude)
