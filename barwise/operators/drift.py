@@ -320,6 +320,16 @@ def drift_summary(checks: DataFrame, last: int = 5) -> DataFrame:
     return counts.join(texts, "symbol").select("symbol", F.col("drift_events").cast("long"), "last_events")
 
 
+def add_summaries(earlier: DataFrame, later: DataFrame, last: int = 5) -> DataFrame:
+    """One drift summary from those of two successive stretches of messages."""
+    both = earlier.withColumn("_part", F.lit(0)).unionByName(later.withColumn("_part", F.lit(1)))
+    # At most two rows a symbol.
+    texts = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_part", "last_events"))), lambda p: p["last_events"]))
+    merged = both.groupBy("symbol").agg(F.sum("drift_events").alias("drift_events"), texts.alias("_texts"))
+    recent = F.slice("_texts", F.greatest(F.size("_texts") - last + 1, F.lit(1)), F.lit(last))
+    return merged.select("symbol", "drift_events", recent.alias("last_events"))
+
+
 def rolling_metric_stats(features: DataFrame, window: int = 100) -> DataFrame:
     """Mean and population std of each symbol's last ``window`` values per metric, on every message."""
     long = long_metrics(

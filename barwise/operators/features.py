@@ -96,6 +96,13 @@ def regression_from_positions(
     """The regression features over rows that carry ``_pos`` and ``_infinite`` of close per key."""
     keys = list(keys)
     blocked = with_blocks(numbered, back=50, ahead=1 if include_target else 0, block_rows=block_rows)
+    stage2 = row_window_features(blocked, keys, include_target).filter(~F.col(HALO))
+    with_ema = ema(stage2, keys, "close", 2.0 / (ema_span + 1), "ema_20", infinite=INFINITE)
+    return with_ema.drop(BLK, HALO, INFINITE)
+
+
+def row_window_features(blocked: DataFrame, keys: Sequence[str], include_target: bool = False) -> DataFrame:
+    """The regression features that look back at most 50 rows, over rows in blocks."""
     w = block_window(keys)
     prev_close = F.lag("close", 1).over(w)
     stage1 = blocked.select(
@@ -109,9 +116,29 @@ def regression_from_positions(
         F.lag("close", 2).over(w).alias("lag_2"),
         *([F.lead("close", 1).over(w).alias("target")] if include_target else []),
     )
-    stage2 = stage1.withColumn("volatility", full_stddev("ret", keys, 10)).filter(~F.col(HALO))
-    with_ema = ema(stage2, keys, "close", 2.0 / (ema_span + 1), "ema_20", infinite=INFINITE)
-    return with_ema.drop(BLK, HALO, INFINITE)
+    return stage1.withColumn("volatility", full_stddev("ret", keys, 10))
+
+
+def buffered_features(
+    arrivals: DataFrame, order: Sequence[str], buffer: int = 120, first: int = 60, block_rows: int = 4096, ema_span: int = 20
+) -> DataFrame:
+    """The regression features as a live consumer sees them: over each symbol's last ``buffer`` arrivals.
+
+    Rows come in ``order``, whose first column is the arrival time. Rows from the
+    symbol's ``first`` on are returned if all their features are there. The
+    recursive average starts at the oldest row of the buffer, so it is a weighted
+    sum of the buffer. Weights are powers of the row's place in its block, which
+    bounds ``block_rows``.
+    """
+    keys = list(KEYS)
+    numbered = with_positions(arrivals, keys, order, time_bucket(order[0]))
+    blocked = with_blocks(numbered, back=buffer, block_rows=block_rows)
+    frame, keep = last_rows(keys, buffer), 1 - 2.0 / (ema_span + 1)
+    place = (F.col(POS) - F.col(BLK) * block_rows).cast("double")
+    total = F.sum(F.col("close") * F.pow(F.lit(keep), -place)).over(frame) * F.pow(F.lit(keep), place)
+    oldest = F.first("close").over(frame) * F.pow(F.lit(keep), F.count(F.lit(1)).over(frame) - 1)
+    feats = row_window_features(blocked, keys).withColumn("ema_20", (1 - keep) * total + keep * oldest)
+    return feats.filter(~F.col(HALO) & (F.col(POS) >= first - 1)).drop(BLK, HALO, POS).dropna(subset=REGRESSION_FEATURES)
 
 
 def demo_features(

@@ -154,6 +154,17 @@ SELECT symbol, time_bucket(INTERVAL 15 MINUTE, ts) AS ts,
 FROM t GROUP BY 1, 2
 """
 
+# DuckDB SQL stating the watched symbols' bars in weeks without repeated bar values.
+SNAPSHOT_INGEST_SQL = "WITH a AS (" + BARS_FROM_TICKS_SQL + """), w AS (
+  SELECT a.*, date_trunc('week', ts AT TIME ZONE 'UTC') AS week FROM a
+  WHERE symbol IN (SELECT symbol FROM listings WHERE on_watchlist)
+)
+SELECT symbol, ts, open, high, low, close, volume, seq FROM w
+WHERE (symbol, week) NOT IN (
+  SELECT (symbol, week) FROM (SELECT symbol, week FROM w GROUP BY symbol, week, open, high, low, close, volume HAVING count(*) > 1)
+)
+"""
+
 # DuckDB SQL stating the tick-feed profile.
 TICK_FEED_PROFILE_SQL = """
 SELECT nullif(upper(trim(symbol)), '') AS symbol, count(*)::BIGINT AS ticks,

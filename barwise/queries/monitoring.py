@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.models.registry_store import Registry, now_ms
-from barwise.operators import drift, lookup, metrics, registry
+from barwise.functions.columns import is_finite
+from barwise.operators import drift, lookup, metrics, registry, signals
 from barwise.operators.bars import latest_arrival
 from barwise.operators.features import REGRESSION_FEATURES, positions_by_time, regression_features
 from barwise.operators.indicators import gold_features
@@ -248,6 +249,38 @@ def training_set_asof(spark: SparkSession, base: str) -> DataFrame:
     return lookup.asof_backward(logs, right, ["symbol"], "ts", "feature_ts")
 
 
+def signal_backtest(spark: SparkSession, base: str, direction_prefix: str = "stock_direction") -> DataFrame:
+    """What following each model version's logged predictions would have earned per day, against holding."""
+    return signals.backtest_signals(read_table(spark, base, "inference_log"), read_table(spark, base, "bars"), direction_prefix)
+
+
+def retraining_triggers(
+    spark: SparkSession, base: str, model_name: str = "stock_price_model", max_error: float = 0.01, max_invalid: float = 0.2,
+    out: str | None = None,
+) -> DataFrame:
+    """Days after which the price model needs retraining, and why: drift alerts, prediction errors or broken messages.
+
+    Each such day is published to the topic ``retrain.trigger`` under ``out``.
+    """
+    out = out or run_dir(spark, "retraining-triggers")
+    topics, arrived = read_table(spark, base, "topic_records"), F.to_date("broker_ts").alias("day")
+    alerts = tp.retrain_requests(topics, keep=["broker_ts"]).select(arrived)
+    messages = tp.check_topic(topics, tp.RAW_TOPIC, tp.raw_contract, keep=["broker_ts"]).select(arrived, "valid")
+    logs = read_table(spark, base, "inference_log").filter(F.col("model_name") == model_name)
+    known = with_realised(logs, read_table(spark, base, "bars")).filter(
+        is_finite(F.col("prediction")) & is_finite(F.col("realised")) & (F.col("realised") > 0)
+    )
+    error = F.abs(F.col("prediction") - F.col("realised")) / F.col("realised")
+    errors = known.select(F.to_date("logged_at").alias("day"), error.alias("error"))
+    days = materialize(signals.retraining_days(alerts, errors, messages, max_error, max_invalid), f"{out}/days")
+    payload = F.to_json(F.struct(F.lit(model_name).alias("model_name"), "day", "reasons"))
+    days.filter("retrain").select(
+        F.lit(tp.RETRAIN_TOPIC).alias("topic"), F.lit(model_name).alias("msg_key"), payload.alias("payload"),
+        F.current_timestamp().alias("broker_ts"),
+    ).write.mode("overwrite").parquet(f"{out}/topic")
+    return days
+
+
 def promotion_gate(
     spark: SparkSession, base: str, margin: float = 0.01, registry_root: str | None = None
 ) -> DataFrame:
@@ -373,6 +406,29 @@ SELECT r.model_name, r.model_version, count(*)::BIGINT AS n,
 FROM r JOIN s USING (model_name, model_version) GROUP BY 1, 2
 """
 
+# DuckDB SQL stating daily and accumulated returns of logged signals.
+SIGNAL_BACKTEST_SQL = """
+WITH b AS (
+  SELECT symbol, ts, arg_max(struct_pack(c := close), seq).c AS close FROM bars GROUP BY 1, 2
+), n AS (
+  SELECT *, lead(close) OVER (PARTITION BY symbol ORDER BY ts) AS next_close FROM b WHERE isfinite(close) AND close > 0
+), p AS (
+  SELECT model_name, model_version, symbol, ts, arg_max(prediction, pred_id) AS prediction
+  FROM inference_log WHERE ts IS NOT NULL GROUP BY 1, 2, 3, 4
+), s AS (
+  SELECT model_name, model_version, (ts AT TIME ZONE 'UTC')::DATE AS day, next_close / close - 1 AS gain,
+    NOT isnan(prediction) AND CASE WHEN starts_with(model_name, 'stock_direction') THEN prediction >= 0.5 ELSE prediction > close END AS buy
+  FROM p JOIN n USING (symbol, ts) WHERE next_close IS NOT NULL
+), d AS (
+  SELECT model_name, model_version, day, count(*)::BIGINT AS signals, count(*) FILTER (WHERE buy)::BIGINT AS buys,
+    avg(CASE WHEN buy THEN gain ELSE 0 END) AS strategy_return, avg(gain) AS market_return FROM s GROUP BY 1, 2, 3
+), e AS (
+  SELECT *, product(1 + strategy_return) OVER w AS equity, product(1 + market_return) OVER w AS market_equity
+  FROM d WINDOW w AS (PARTITION BY model_name, model_version ORDER BY day)
+)
+SELECT *, 1 - equity / greatest(1, max(equity) OVER (PARTITION BY model_name, model_version ORDER BY day)) AS drawdown FROM e
+"""
+
 # DuckDB SQL stating the exact daily error report.
 DAILY_ERROR_MONITOR_SQL = REALISED_SQL + """
 , e AS (

@@ -27,6 +27,7 @@ RAW_TOPIC = "stock.raw"
 TICK_TOPIC = "stock.ticks"
 FEATURE_TOPIC = "stock.features"
 ALERT_TOPIC = "drift.alerts"
+RETRAIN_TOPIC = "retrain.trigger"
 
 # Keys of a feature message, in model order, as producers spell them.
 FEATURE_MESSAGE_KEYS = [
@@ -203,7 +204,7 @@ def decode_alerts(topics: DataFrame, load_time: Column | None = None) -> DataFra
     )
 
 
-def retrain_requests(alerts: DataFrame) -> DataFrame:
+def retrain_requests(alerts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Alerts that trigger retraining: severity HIGH in any case; a missing symbol is UNKNOWN."""
     rows, m = parsed(alerts, ALERT_TOPIC)
     symbol = m.scalar_text("symbol")
@@ -212,6 +213,7 @@ def retrain_requests(alerts: DataFrame) -> DataFrame:
     ).select(
         "partition",
         "offset",
+        *keep,
         F.when(symbol.isNull() | (symbol == ""), F.lit("UNKNOWN")).otherwise(symbol).alias("symbol"),
         m.scalar_text("metric").alias("metric"),
     )
@@ -332,10 +334,10 @@ def alert_contract(m: Message, strict: bool = False) -> tuple[Column, Column]:
     return contract_check(m, required, {"severity": "string"}, rules, strict)
 
 
-def check_topic(topics: DataFrame, topic: str, contract) -> DataFrame:
+def check_topic(topics: DataFrame, topic: str, contract, keep: Sequence[str] = ()) -> DataFrame:
     """One (partition, offset, valid, violations) row per message of ``topic``."""
     rows, m = parsed(topics, topic)
     valid, violations = contract(m)
     return rows.select(
-        "partition", "offset", valid.alias("valid"), violations.alias("violations")
+        "partition", "offset", *keep, valid.alias("valid"), violations.alias("violations")
     )

@@ -26,6 +26,8 @@ CASES = {
 
 
 CASES.update({
+    "signal_backtest": (mon.signal_backtest, mon.SIGNAL_BACKTEST_SQL, ["model_name", "model_version", "day"]),
+    "snapshot_ingest": (mq.snapshot_ingest, mq.SNAPSHOT_INGEST_SQL, ["symbol", "ts"]),
     "promotion_gate": (mon.promotion_gate, mon.PROMOTION_GATE_SQL, ["model_name"]),
     "drift_rolling_shift": (mon.drift_rolling_shift, mon.DRIFT_ROLLING_SHIFT_SQL, ["seq", "metric"]),
     "drift_baseline_fit": (mon.drift_baseline_fit, mon.DRIFT_BASELINE_FIT_SQL, ["metric"]),
