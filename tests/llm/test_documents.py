@@ -64,6 +64,17 @@ def test_exact_personal_data_equals_the_plain_patterns(spark, odd_texts):
         assert got == plain_spans(text), text
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up personal data.
+    text = "ann@b.com bob@c.org eve@d.net, 10.0.0.1 and 10.0.0.2, 4111 1111 1111 1111"
+    spark.createDataFrame([(1, text), (2, None)], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in queries.personal_data_spans(spark, str(tmp_path)).collect()}
+    names = ("n_email", "n_ip", "n_card", "n_phone")
+    assert [rows[1][n] for n in names] == [3, 2, 1, 0] and [rows[2][n] for n in names] == [0, 0, 0, 0]
+    listed = ",".join(f"{kind}:{start}:{stop}" for kind, start, stop in plain_spans(text))
+    assert rows[1]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_spans_without_exact_pattern_and_masking(spark):
     # Made-up personal data.
     text = "Write to ann [at] mail.example.com or call the phone 212-555-0187. é 10.1.2.3 ok"
