@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from barwise.models import training
 from barwise.models.registry_store import Registry
 from barwise.models.training import best_round
 from barwise.queries import monitoring
@@ -44,3 +46,18 @@ def test_an_unpromoted_champion_stays_in_production(spark, sf001):
 def test_infinite_numbers_stand_bare_in_messages(spark):
     row = spark.range(1).select(message_json(F.struct(F.lit("AAAAA").alias("symbol"), F.lit(float("inf")).alias("x"), F.lit(float("nan")).alias("y")))).first()
     assert row[0] == '{"symbol":"AAAAA","x":Infinity,"y":NaN}'
+
+
+def test_boosting_ends_soon_after_the_last_gain(spark, monkeypatch):
+    # Made-up rows: one input tells the label at once, so later rounds gain nothing on the held-back rows.
+    rows = spark.createDataFrame([(float(i % 10), i % 10 // 5 if i % 3 else i % 2) for i in range(600)], "x double, direction int")
+    est, sizes, plain = GBTClassifier(maxIter=100, maxDepth=2, stepSize=1.0, seed=1, labelCol="direction"), [], training.pipeline
+
+    def counted(features, estimator):
+        sizes.append(estimator.getMaxIter())
+        return plain(features, estimator)
+
+    monkeypatch.setattr(training, "pipeline", counted)
+    held_back = spark.createDataFrame([(float(i), 1 - i // 5) for i in range(10)], rows.schema)
+    model = training.fit_until_no_gain(["x"], est, rows, held_back)
+    assert sizes == [20, 1] and model.stages[-1].getNumTrees == 1
