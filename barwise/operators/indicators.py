@@ -20,10 +20,12 @@ from barwise.operators.sequence import (
     DEFAULT_BUCKET_SECONDS,
     HALO,
     POS,
+    SLICE,
     Smoothing,
     block_window,
     full_mean,
     full_stddev,
+    in_slices,
     last_rows,
     smooth,
     time_bucket,
@@ -196,15 +198,14 @@ def silver_bars(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Clean bars: last arrival per (symbol, ts), quality score, return and ingestion date."""
-    latest = latest_arrival(
-        bars.select("symbol", "ts", *BAR_VALUES, "seq", "ingested_at")
-    )
+    rows = bars.select("symbol", "ts", *BAR_VALUES, "seq", "ingested_at")
+    latest = latest_arrival(in_slices(rows, KEYS, time_bucket("ts", bucket_seconds)), (*KEYS, SLICE, "ts"))
     complete, numeric, consistent = quality_rules()
     score = (
         complete.cast("double") + numeric.cast("double") + consistent.cast("double")
     ) / F.lit(3.0)
     kept = latest.withColumn("quality_score", score).filter(F.col("quality_score") >= min_score)
-    numbered = with_positions(kept, KEYS, ["ts"], time_bucket("ts", bucket_seconds))
+    numbered = with_positions(kept, KEYS, ["ts"], None)
     blocked = with_blocks(numbered, back=1, block_rows=block_rows)
     prev = F.lag("close", 1).over(block_window(KEYS))
     out = blocked.withColumn("daily_return", safe_div(F.col("close"), prev) - 1).filter(~F.col(HALO))

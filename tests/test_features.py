@@ -188,3 +188,26 @@ def test_calendar_means_brute_force_with_odd_values(spark):
         want = sum(window) / len(window)
         g = got[t]
         assert (math.isnan(g) and math.isnan(want)) or g == pytest.approx(want, rel=1e-12)
+
+
+def test_last_row_of_a_slice_looks_at_the_next_one(spark):
+    rng = np.random.default_rng(5)
+    days = np.cumsum(rng.integers(1, 12, 90))
+    rows = [(s, START + dt.timedelta(days=int(d)), *[float(x)] * 4, int(x), i) for s in "AB" for i, (d, x) in enumerate(zip(days, rng.integers(5, 9, 90)))]
+    df = spark.createDataFrame(rows, BAR_SCHEMA).select("*", *[F.lit(0.0).alias(c) for c in feat.DIRECTION_COLUMNS[7:]])
+    got = {(r.symbol, r.ts): r.direction for r in feat.label_next_close(df, bucket_seconds=20 * 86400).collect()}
+    assert got == {a[:2]: int(b[5] > a[5]) for a, b in zip(rows, rows[1:]) if a[0] == b[0]}
+
+
+def test_slices_are_shuffled_once(spark):
+    """The latest arrivals and the positions of bars share one shuffle, and so do a label and its next close."""
+    bars = ramp(spark).withColumn("ingested_at", F.col("ts"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plans = [d._jdf.queryExecution().executedPlan().toString() for d in (ind.silver_bars(bars), feat.direction_features(bars))]
+    finally:
+        spark.conf.set(limit, before)
+    shuffles = [p.count("Exchange hashpartitioning") for p in plans]
+    assert shuffles[0] <= 5 and shuffles[1] <= 16
