@@ -14,7 +14,7 @@ from barwise.queries import features as fq
 from barwise.queries import market as mq
 from barwise.queries import monitoring as mon
 from barwise.session import run_dir
-from barwise.sources import files
+from barwise.sources import catalog, files
 
 MONDAY = dt.datetime(2024, 3, 4)
 BARS = "symbol string, ts timestamp, open double, high double, low double, close double, volume long, seq long"
@@ -113,3 +113,20 @@ def test_demo_table_is_overwritten(spark, sf001):
     rows = fq.demo_features(spark, sf001, root, "demo").count()
     assert fq.demo_features(spark, sf001, root, "demo").count() == rows
     assert spark.table("demo_features.demo_features").count() == rows
+
+
+def test_tables_of_many_symbols_take_as_many_jobs_as_those_of_few(spark):
+    root, context = run_dir(spark, "symbol-tables"), spark.sparkContext
+    catalog.create_namespaces(spark, root, "many")
+    rows = spark.range(60).select("id", F.concat(F.lit("t"), F.col("id") % 12).alias("name"))
+    jobs = []
+    for part in (rows, rows.filter("name < 't11'").withColumn("extra", F.lit(1))):
+        context.setJobGroup(f"tables-{len(jobs)}", "tables")
+        catalog.replace_tables(part, "name", "many_raw_data", f"{root}/tables")
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"tables-{len(jobs)}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+    assert [sorted(r.id for r in spark.table(f"many_raw_data.t{i}").collect()) for i in range(12)] == [list(range(i, 60, 12)) for i in range(12)]
+    assert spark.table("many_raw_data.t1").columns == ["id", "extra"] and spark.table("many_raw_data.t11").columns == ["id"]
+    stacked = notebook_chain.union_symbol_tables(spark, ["many_raw_data.t1", "many_raw_data.t11"])
+    assert sorted((r.id, r.extra) for r in stacked.collect()) == sorted([(i, 1) for i in range(1, 60, 12)] + [(i, None) for i in range(11, 60, 12)])
